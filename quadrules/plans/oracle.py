@@ -32,13 +32,15 @@ def _expand_num(sql: str) -> str:
     )
 
 
-def scoring_program_sql(select: str, declared: bool = False) -> str:
+def scoring_program_sql(select: str, declared: bool = False, source: str = "quads") -> str:
     """The scoring program's CTE chain followed by ``select``.
 
     CTEs ``r1`` ... ``r18`` are the rules' raw rows, ``s1`` ... ``s4`` the strata with
-    null-term rows removed, ``derived_quads`` the whole program.
+    null-term rows removed, ``derived_quads`` the whole program. ``source`` replaces the
+    base table (a view name or a parenthesized query).
     """
     sql = _read("scoring_program.sql").replace("R12_INPUT", "q2" if declared else "q3")
+    sql = sql.replace("q0 AS (SELECT s, p, o FROM quads)", f"q0 AS (SELECT s, p, o FROM {source})")
     return _expand_num(sql) + "\n" + select
 
 
@@ -130,3 +132,14 @@ SELECT st.rule, st.stratum, coalesce(pr.n, 0) AS rows,
        (SELECT count(*) FROM quads)
        + (SELECT sum(n) FROM per_stratum ps WHERE ps.stratum <= st.stratum) AS total_after
 FROM strata st LEFT JOIN per_rule pr ON st.rule = pr.rule"""
+
+
+def results_delta_sql(applied_sql: str) -> str:
+    """Results that change between the program over ``quads`` and over ``applied_sql``."""
+    before = scoring_program_sql(PROGRAM_RESULTS_SQL)
+    after = scoring_program_sql(PROGRAM_RESULTS_SQL, source=f"({applied_sql})")
+    return f"""
+SELECT answer, rule, result, CASE WHEN max(side) = 2 THEN 'added' ELSE 'removed' END AS change
+FROM (SELECT answer, rule, result, 1 AS side FROM ({before})
+      UNION ALL SELECT answer, rule, result, 2 AS side FROM ({after}))
+GROUP BY answer, rule, result HAVING count(DISTINCT side) = 1"""

@@ -128,6 +128,12 @@ def materialize(spark: SparkSession, quads: DataFrame, path: str) -> DataFrame:
     return spark.read.schema(QUAD_SCHEMA).parquet(path).select(*QUAD_COLUMNS)
 
 
+def materialize_frame(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Write any DataFrame once (overwrite) and read it back with the same schema."""
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def facts_over(base: DataFrame, derived: list[DataFrame]) -> Facts:
     """The quads a group reads: base plus earlier groups (graph not needed)."""
     parts = [base.select("s", "p", "o")] + [d.select("s", "p", "o") for d in derived]
@@ -146,6 +152,27 @@ class ProgramRun:
         return reduce(lambda a, b: a.unionByName(b), self.outputs)
 
 
+def _fs_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a group output folder carries its completion marker."""
+    fs, hpath = _fs_path(spark, path.rstrip("/") + "/" + DONE_MARKER)
+    return bool(fs.exists(hpath))
+
+
+def mark_complete(spark: SparkSession, path: str) -> None:
+    """Record durably (in the output folder itself) that a group finished writing."""
+    fs, hpath = _fs_path(spark, path.rstrip("/") + "/" + DONE_MARKER)
+    fs.create(hpath, True).close()
+
+
+DONE_MARKER = "_GROUP_COMPLETE"
+
+
 def run_program(
     spark: SparkSession,
     base: DataFrame,
@@ -157,8 +184,12 @@ def run_program(
 ) -> ProgramRun:
     """Run the groups of a program in order, materializing each.
 
-    ``through`` stops after that many groups. ``work_path`` is the folder for the group
-    outputs (default: a fresh folder under ``spark.checkpoint.dir``).
+    ``through`` stops after that many groups. ``work_path`` is the folder of this run's
+    group outputs (default: a fresh folder under ``spark.checkpoint.dir``). A group whose
+    folder carries the completion marker is read back instead of rerun, so calling this
+    again with the same ``work_path`` (same base and rules) resumes a stopped run: the
+    group that was being written when it stopped has no marker and is rewritten with
+    overwrite, which discards its partial files.
     """
     rules = list(RULES if rules is None else rules)
     groups = groups_of(rules, grouping)
@@ -167,9 +198,14 @@ def run_program(
     work_path = work_path or new_work_path(spark, f"program-{grouping}")
     run = ProgramRun(groups)
     for k, group in enumerate(groups, start=1):
-        facts = facts_over(base, run.outputs)
         path = os.path.join(work_path, f"group={k}")
-        run.outputs.append(materialize(spark, group_quads(group, facts, vocab), path))
+        if is_complete(spark, path):
+            out = spark.read.schema(QUAD_SCHEMA).parquet(path).select(*QUAD_COLUMNS)
+        else:
+            facts = facts_over(base, run.outputs)
+            out = materialize(spark, group_quads(group, facts, vocab), path)
+            mark_complete(spark, path)
+        run.outputs.append(out)
         run.paths.append(path)
     return run
 
