@@ -32,7 +32,7 @@ from ..operators.construct import construct
 from ..operators.patterns import Facts
 from ..schema import QUAD_COLUMNS, QUAD_SCHEMA, VOCAB, Vocabulary
 from ..session import new_work_path
-from .rules import RULES, Rule, counted_answers
+from .rules import FAMILIES, RULES, Rule, counted_answers
 
 STRATA = "strata"
 LAYERS = "layers"
@@ -81,26 +81,35 @@ def rule_quads(rule: Rule, facts: Facts, vocab: Vocabulary = VOCAB) -> DataFrame
 def group_quads(rules: list[Rule], facts: Facts, vocab: Vocabulary = VOCAB) -> DataFrame:
     """Bag union of the quads of rules that do not see each other.
 
-    Result rules that share the (discordance, question link, proposal count) join are
-    evaluated together: the join runs once and each row emits the heads of every rule
-    whose tests it passes, through one ``inline(filter(array(...)))`` projection.
+    Rules that share a join pipeline are evaluated together when the group holds more
+    than one of them: the pipeline runs once and each row emits the heads of every
+    member whose condition it meets, through one ``inline(filter(array(...)))``
+    projection (see ``rules.FAMILIES`` and the result rules' shared join).
     """
-    shared = [r for r in rules if getattr(r.body, "counts_test", None) is not None]
-    parts = [rule_quads(r, facts, vocab) for r in rules if r not in shared]
+    names = {r.name: r for r in rules}
+    done: set[str] = set()
+    parts = []
+    for evaluate, members in FAMILIES.values():
+        present = [names[m] for m in members if m in names]
+        if len(present) > 1:
+            rows = evaluate(facts, vocab)
+            parts.append(_emit(rows, [(r, F.col(f"keep_{r.name}")) for r in present]))
+            done.update(r.name for r in present)
+    shared = [
+        r for r in rules
+        if r.name not in done and getattr(r.body, "counts_test", None) is not None
+    ]
     if len(shared) > 1:
         parts.append(_shared_result_quads(shared, facts, vocab))
-    else:
-        parts += [rule_quads(r, facts, vocab) for r in shared]
+        done.update(r.name for r in shared)
+    parts += [rule_quads(r, facts, vocab) for r in rules if r.name not in done]
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
-def _shared_result_quads(rules: list[Rule], facts: Facts, vocab: Vocabulary) -> DataFrame:
-    needs_flag = any(r.body.counts_test.unless_strongly_wrong for r in rules)
-    rows = counted_answers(facts, vocab, needs_flag)
-    strongly = F.col("strongly") if needs_flag else F.lit(False)
+def _emit(rows: DataFrame, members) -> DataFrame:
+    """Quads of every (rule, condition) member for each row where the condition holds."""
     candidates = []
-    for r in rules:
-        keep = r.body.counts_test.condition(F.col("dv"), F.col("nv"), strongly)
+    for r, keep in members:
         for h in r.heads:
             candidates.append(
                 F.struct(
@@ -108,17 +117,25 @@ def _shared_result_quads(rules: list[Rule], facts: Facts, vocab: Vocabulary) ->
                     h.p.column().alias("p"),
                     h.o.column().alias("o"),
                     h.g.column().alias("g"),
-                    keep.alias("keep"),
+                    F.coalesce(keep, F.lit(False)).alias("keep"),
                 )
             )
-    emitted = rows.select(
-        F.inline(F.filter(F.array(*candidates), lambda c: c["keep"]))
-    )
+    emitted = rows.select(F.inline(F.filter(F.array(*candidates), lambda c: c["keep"])))
     return emitted.where(F.col("s").isNotNull() & F.col("o").isNotNull()).select(
         *QUAD_COLUMNS
     )
 
 
+def _shared_result_quads(rules: list[Rule], facts: Facts, vocab: Vocabulary) -> DataFrame:
+    needs_flag = any(r.body.counts_test.unless_strongly_wrong for r in rules)
+    rows = counted_answers(facts, vocab, needs_flag)
+    strongly = F.col("strongly") if needs_flag else F.lit(False)
+    return _emit(
+        rows,
+        [(r, r.body.counts_test.condition(F.col("dv"), F.col("nv"), strongly)) for r in rules],
+    )
+
+
 def materialize(spark: SparkSession, quads: DataFrame, path: str) -> DataFrame:
     """Write quads once (partitioned by predicate) and read them back.
 
@@ -173,6 +190,24 @@ def mark_complete(spark: SparkSession, path: str) -> None:
 DONE_MARKER = "_GROUP_COMPLETE"
 
 
+def facts_by_predicate(spark: SparkSession, base: DataFrame, path: str) -> DataFrame:
+    """The base facts ``(s, p, o)`` written once, partitioned by predicate.
+
+    Every triple pattern of every rule filters on one constant predicate; on this layout
+    the filter becomes partition pruning, so a pattern reads only its predicate's files
+    instead of the whole table (rules scan the facts about fifty times in a run). The
+    write needs no shuffle: each input task writes one file per predicate it holds, and
+    there are only a dozen predicates, so file counts stay proportional to the input
+    splits. A completed copy (marker present) is reused.
+    """
+    if not is_complete(spark, path):
+        base.select("s", "p", "o").write.mode("overwrite").partitionBy("p").parquet(path)
+        mark_complete(spark, path)
+    return spark.read.schema("s string, o string, p string").parquet(path).select(
+        "s", "p", "o"
+    )
+
+
 def run_program(
     spark: SparkSession,
     base: DataFrame,
@@ -181,6 +216,7 @@ def run_program(
     vocab: Vocabulary = VOCAB,
     work_path: str | None = None,
     through: int | None = None,
+    prepare: bool = True,
 ) -> ProgramRun:
     """Run the groups of a program in order, materializing each.
 
@@ -189,7 +225,8 @@ def run_program(
     folder carries the completion marker is read back instead of rerun, so calling this
     again with the same ``work_path`` (same base and rules) resumes a stopped run: the
     group that was being written when it stopped has no marker and is rewritten with
-    overwrite, which discards its partial files.
+    overwrite, which discards its partial files. ``prepare`` first lays the base facts
+    out by predicate (see ``facts_by_predicate``); pass False when ``base`` already is.
     """
     rules = list(RULES if rules is None else rules)
     groups = groups_of(rules, grouping)
@@ -197,6 +234,8 @@ def run_program(
         groups = groups[:through]
     work_path = work_path or new_work_path(spark, f"program-{grouping}")
     run = ProgramRun(groups)
+    if prepare and groups:
+        base = facts_by_predicate(spark, base, os.path.join(work_path, "facts"))
     for k, group in enumerate(groups, start=1):
         path = os.path.join(work_path, f"group={k}")
         if is_complete(spark, path):

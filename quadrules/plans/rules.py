@@ -145,15 +145,18 @@ def ticked_unacceptable(f: Facts, v: Vocabulary) -> DataFrame:
 
 def missed_indispensable(f: Facts, v: Vocabulary) -> DataFrame:
     """Rule 10: distinct answers whose question has a proposal with correction exactly
-    '1' and weight exactly 'Indispensable' that no line of the answer rightly ticked."""
+    '1' and weight exactly 'Indispensable' that no line of the answer rightly ticked.
+
+    Only existence matters until the final distinct, so repeated rows are never removed
+    on the way (semi- and anti-joins do not multiply rows; each removal would cost a
+    shuffle)."""
     right = f.match(v.correction, "proposal", None, where=F.col("o") == "1")
     indispensable = f.match(
         v.weight, "proposal", None, where=F.col("o") == "Indispensable"
     )
-    key = exists(right, indispensable, "proposal").distinct()
+    key = exists(right, indispensable, "proposal")
     props = exists(f.match(v.proposal, "question", "proposal"), key, "proposal")
-    chains = _answer_question(f, v).join(props.distinct(), "question")
-    chains = chains.select("answer", "proposal").distinct()
+    chains = _answer_question(f, v).join(props, "question").select("answer", "proposal")
     missed = not_exists(chains, _rightly_ticked(f, v), ["answer", "proposal"])
     return missed.select("answer").distinct()
 
@@ -222,6 +225,88 @@ def _result_by_counts(test: CountsTest) -> Body:
     return body
 
 
+# ---------------------------------------------------------------- shared evaluation
+#
+# Rules of one group that read the same join pipeline are evaluated together: the
+# pipeline runs once and yields one row per answer with the binding columns of every
+# member and a condition per member; each member's heads are emitted where its
+# condition holds. Equality with the separate bodies above is part of the tests.
+
+
+def tick_counts_family(f: Facts, v: Vocabulary) -> DataFrame:
+    """Rules 2 and 9 together: per line the number of wrong ticks and whether one of
+    them hit an 'Unacceptable' proposal, then per answer the sum and the flag.
+
+    Columns: answer, nw (rule 2 binding), keep_rule2, keep_rule9.
+    """
+    unacceptable = (
+        f.match(v.weight, "proposal", None, where=F.col("o") == "Unacceptable")
+        .distinct()
+        .withColumn("bad", F.lit(True))
+    )
+    per_line = (
+        f.match(v.wrongly, "line", "proposal")
+        .join(unacceptable, "proposal", "left")
+        .groupBy("line")
+        .agg(
+            F.count(F.lit(1)).alias("k"),
+            F.max(F.coalesce("bad", F.lit(False))).alias("bad"),
+        )
+    )
+    per_answer = (
+        _answer_lines(f, v)
+        .join(per_line, "line")
+        .groupBy("answer")
+        .agg(F.sum("k").alias("k"), F.max("bad").alias("bad"))
+    )
+    return per_answer.select(
+        "answer",
+        count_text("k").alias("nw"),
+        F.lit(True).alias("keep_rule2"),
+        F.col("bad").alias("keep_rule9"),
+    )
+
+
+def question_chains_family(f: Facts, v: Vocabulary) -> DataFrame:
+    """Rules 3 and 10 together: per proposal the number of corrections reading as 1
+    (rule 3 counts every such chain) and whether it has correction exactly '1' and weight
+    exactly 'Indispensable' (rule 10); one chain join, one anti-join with the rightly
+    ticked proposals, one aggregation per answer.
+
+    Columns: answer, nm (rule 3 binding), keep_rule3, keep_rule10.
+    """
+    flags = (
+        f.quads.where(F.col("p").isin(v.correction, v.weight))
+        .groupBy(F.col("s").alias("proposal"))
+        .agg(
+            F.count(F.when((F.col("p") == v.correction) & (num(F.col("o")) == 1), 1)).alias("m"),
+            (
+                F.max((F.col("p") == v.correction) & (F.col("o") == "1"))
+                & F.max((F.col("p") == v.weight) & (F.col("o") == "Indispensable"))
+            ).alias("key"),
+        )
+        .where((F.col("m") > 0) | F.col("key"))
+    )
+    props = f.match(v.proposal, "question", "proposal").join(flags, "proposal")
+    chains = _answer_question(f, v).join(props, "question")
+    missed = not_exists(chains, _rightly_ticked(f, v), ["answer", "proposal"])
+    per_answer = missed.groupBy("answer").agg(
+        F.sum("m").alias("m"), F.max("key").alias("key")
+    )
+    return per_answer.select(
+        "answer",
+        count_text("m").alias("nm"),
+        (F.col("m") > 0).alias("keep_rule3"),
+        F.col("key").alias("keep_rule10"),
+    )
+
+
+FAMILIES = {
+    "tick_counts": (tick_counts_family, ("rule2", "rule9")),
+    "question_chains": (question_chains_family, ("rule3", "rule10")),
+}
+
+
 # ---------------------------------------------------------------- the rule set
 
 
