@@ -32,6 +32,9 @@ def _expand_num(sql: str) -> str:
     )
 
 
+expand_num = _expand_num
+
+
 def scoring_program_sql(select: str, declared: bool = False, source: str = "quads") -> str:
     """The scoring program's CTE chain followed by ``select``.
 
