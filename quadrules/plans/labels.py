@@ -55,12 +55,26 @@ def minhash_buckets(shingles: DataFrame, bands: int = 20, rows: int = 5) -> Data
     return mins.select("question", F.posexplode(buckets).alias("band", "bucket"))
 
 
-def near_duplicate_pairs(
-    quads: DataFrame, threshold: float = 0.8, bands: int = 20, rows: int = 5
-) -> DataFrame:
-    """Pairs ``q1 < q2`` of questions with Jaccard similarity of label shingles at or
-    above ``threshold``, with the exact similarity."""
-    sh = label_shingles(quads)
+def shingle_classes(shingles: DataFrame) -> DataFrame:
+    """(question, cls): questions with the same shingle set share one class id.
+
+    The id is an order-independent fingerprint of the set: its size and the exclusive
+    or of two seeded 64-bit hashes over its (distinct) members, 128 bits of hash,
+    computed with partial aggregates per task, so a question with many labels or a label shared by a third
+    of all questions never gathers its rows in one task.
+    """
+    h1 = F.xxhash64(F.lit(101), F.col("sh"))
+    h2 = F.xxhash64(F.lit(202), F.col("sh"))
+    per_question = shingles.groupBy("question").agg(
+        F.count(F.lit(1)).alias("n"), F.bit_xor(h1).alias("h1"), F.bit_xor(h2).alias("h2")
+    )
+    cls = F.concat_ws(":", F.col("n"), F.hex("h1"), F.hex("h2"))
+    return per_question.select("question", cls.alias("cls"))
+
+
+def _similar_sets(sh: DataFrame, threshold: float, bands: int, rows: int) -> DataFrame:
+    """Pairs ``q1 < q2`` of distinct shingle sets (ids in column ``question``) with
+    exact Jaccard at or above ``threshold``, found by MinHash LSH and verified."""
     buckets = minhash_buckets(sh, bands, rows)
     left = buckets.select(F.col("question").alias("q1"), "band", "bucket")
     right = buckets.select(F.col("question").alias("q2"), "band", "bucket")
@@ -93,6 +107,40 @@ def near_duplicate_pairs(
     return scored.where(F.col("similarity") >= threshold)
 
 
+def near_duplicate_pairs(
+    quads: DataFrame, threshold: float = 0.8, bands: int = 20, rows: int = 5
+) -> DataFrame:
+    """Pairs ``q1 < q2`` of questions with Jaccard similarity of label shingles at or
+    above ``threshold``, with the exact similarity.
+
+    Questions with identical shingle sets are collapsed into classes first, so LSH and
+    verification run once per distinct set: a label repeated by many questions costs
+    one set, not one candidate pair per question pair. Question pairs are then expanded
+    from class pairs (similarity of the sets) and from pairs inside a class
+    (similarity 1); that expansion is exactly the size of the output.
+    """
+    sh = label_shingles(quads)
+    classes = shingle_classes(sh)
+    class_sets = (
+        sh.join(classes, "question")
+        .select(F.col("cls").alias("question"), "sh")
+        .distinct()
+    )
+    set_pairs = _similar_sets(class_sets, threshold, bands, rows)
+    a = classes.select(F.col("cls").alias("q1"), F.col("question").alias("a"))
+    b = classes.select(F.col("cls").alias("q2"), F.col("question").alias("b"))
+    across = set_pairs.join(a, "q1").join(b, "q2").select(
+        F.least("a", "b").alias("q1"), F.greatest("a", "b").alias("q2"), "similarity"
+    )
+    within = (
+        classes.select("cls", F.col("question").alias("q1"))
+        .join(classes.select("cls", F.col("question").alias("q2")), "cls")
+        .where(F.col("q1") < F.col("q2"))
+        .select("q1", "q2", F.lit(1.0).alias("similarity"))
+    )
+    return across.unionByName(within).where(F.col("similarity") >= threshold)
+
+
 def near_duplicate_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of questions whose label texts are near duplicates (Jaccard >= 0.8)."""
     return near_duplicate_pairs(read_quads(spark, table_path(data_dir, "quads")))

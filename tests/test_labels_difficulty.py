@@ -47,6 +47,32 @@ def test_near_duplicates_match_brute_force(spark, quads):
         assert math.isclose(v, want[k], rel_tol=1e-12)
 
 
+def test_repeated_label_pairs_are_all_reported(spark, quads):
+    # Made-up labels: one text shared by 30 questions (a hot group), a near copy of it
+    # on two more, one question whose two label rows together equal the shared text,
+    # and unrelated labels.
+    shared = "which of these statements about the cell membrane are true today"
+    near = shared.replace("today", "now")
+    texts = {f"h{i:02d}": [shared] for i in range(30)}
+    texts["n1"] = [near]
+    texts["n2"] = [near, near]
+    texts["split"] = ["which of these statements about the", "cell membrane are true today"]
+    texts["u1"] = ["an unrelated question about rivers and mountains of europe"]
+    texts["u2"] = ["short"]
+    rows = [(q, V.label, t) for q, ts in texts.items() for t in ts]
+    got = {(r.q1, r.q2): r.similarity for r in near_duplicate_pairs(quads(rows)).collect()}
+    sets = {q: set().union(*(shingles(t) for t in ts)) for q, ts in texts.items()}
+    want = {}
+    for a, b in itertools.combinations(sorted(sets), 2):
+        j = len(sets[a] & sets[b]) / len(sets[a] | sets[b])
+        if j >= 0.8:
+            want[(a, b)] = j
+    assert len([k for k in want if k[0].startswith("h") and k[1].startswith("h")]) == 435
+    assert set(got) == set(want)
+    for k, v in got.items():
+        assert math.isclose(v, want[k], rel_tol=1e-12)
+
+
 def rasch_numpy(cells, steps, prior_var=1.0):
     answers = sorted({a for a, _, _, _ in cells})
     questions = sorted({q for _, q, _, _ in cells})
