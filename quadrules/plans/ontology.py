@@ -22,7 +22,7 @@ def subclass_edges(quads: DataFrame) -> DataFrame:
 
 
 def transitive_closure(
-    spark: SparkSession, edges: DataFrame, work_path: str, max_rounds: int = 64
+    spark: SparkSession, edges: DataFrame, work_path: str, max_rounds: int | None = None
 ) -> DataFrame:
     """All (sub, super) pairs joined by a chain of one or more edges, cycles included.
 
@@ -31,6 +31,8 @@ def transitive_closure(
     round is written to the work folder and read back, so plans stay short and a lost
     executor never forces a recompute of earlier rounds. The loop on the driver only
     counts the new pairs; the number of rounds is the longest chain without repeats.
+    Every round adds at least one new pair and there are finitely many, so the loop
+    ends without a bound; ``max_rounds`` optionally stops it with an error instead.
     """
     def save(df: DataFrame, name: str) -> DataFrame:
         path = os.path.join(work_path, name)
@@ -40,7 +42,9 @@ def transitive_closure(
     e = save(edges.select("sub", "super"), "edges")
     closure = e
     delta = e
-    for k in range(1, max_rounds + 1):
+    k = 0
+    while max_rounds is None or k < max_rounds:
+        k += 1
         step = (
             delta.select("sub", F.col("super").alias("mid"))
             .join(e.select(F.col("sub").alias("mid"), "super"), "mid")
