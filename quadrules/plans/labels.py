@@ -22,7 +22,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..schema import VOCAB
+from ..session import new_work_path
 from ..sources.tables import read_quads, table_path
+from . import program as prog
 
 
 def label_shingles(quads: DataFrame) -> DataFrame:
@@ -119,7 +121,11 @@ def near_duplicate_pairs(
     from class pairs (similarity of the sets) and from pairs inside a class
     (similarity 1); that expansion is exactly the size of the output.
     """
-    sh = label_shingles(quads)
+    # Shingles feed three branches below; written once so the quads are scanned once.
+    spark = quads.sparkSession
+    sh = prog.materialize_frame(
+        spark, label_shingles(quads), new_work_path(spark, "label-shingles")
+    )
     classes = shingle_classes(sh)
     class_sets = (
         sh.join(classes, "question")
