@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quadrules.session import new_work_path
 
@@ -20,3 +21,12 @@ def kept_result(df: DataFrame, purpose: str) -> DataFrame:
     path = new_work_path(df.sparkSession, purpose)
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+# Up to so many ids (8 bytes each) are sent to all executors to pick documents.
+MAX_BROADCAST_IDS = 4_000_000
+
+
+def small_or_shuffled(ids: DataFrame) -> DataFrame:
+    """``ids`` marked for broadcasting if a count shows that they are few; else as they are."""
+    return F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids
