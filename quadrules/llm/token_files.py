@@ -42,7 +42,7 @@ TEXTS_PER_CALL = 500
 BATCH_BYTES = 16 << 20
 
 
-def _open_fs(uri: str) -> tuple[pafs.FileSystem, str]:
+def open_fs(uri: str) -> tuple[pafs.FileSystem, str]:
     if uri.startswith("file:/") and not uri.startswith("file://"):
         uri = "file://" + uri[len("file:") :]
     return pafs.FileSystem.from_uri(uri)
@@ -125,7 +125,7 @@ def write_token_files(
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, end = encoder(tokenizer_file).encode, np.array([end_id], dtype="<u4").tobytes()
-        fs, base = _open_fs(folder)
+        fs, base = open_fs(folder)
         out = writer = name = None
         first, n_docs, n_tokens = None, 0, 0
         for batch in batches:
@@ -170,7 +170,7 @@ def read_token_files(files: DataFrame) -> DataFrame:
         names = ["doc_id", "start", "n_tokens", "ids"]
         for batch in batches:
             for row in batch.to_pylist():
-                fs, path = _open_fs(row["file"])
+                fs, path = open_fs(row["file"])
                 with fs.open_input_file(path) as source:
                     file = TokenFile(source)
                     starts = row["start"] + np.cumsum(file.n_tokens) - file.n_tokens
