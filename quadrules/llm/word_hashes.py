@@ -5,7 +5,8 @@ from __future__ import annotations
 import numpy as np
 import xxhash
 
-MAX_CACHED_WORDS = 2_000_000
+# Words kept per Python worker (about 120 bytes each) before the cache starts afresh.
+MAX_CACHED_WORDS = 250_000
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xD6E8FEB86659FD93)
 
