@@ -13,11 +13,15 @@ from pyspark.sql import functions as F
 from quadrules.llm.tables import kept_result, read_table
 
 SAMPLE_DOCUMENTS = 8_000
-MAX_TERMS = 1_024
+MAX_TERMS = 512
+# A term counts if its shares in toxic and clean documents differ by so many deviations.
+LEAST_DEVIATIONS = 3.0
 # A labelled toxic document is of the second or third grade from so many marker words on.
 GRADE_FROM = (3, 6)
 GRADES = len(GRADE_FROM) + 1
 
+TOXIC_FROM = 0.3
+
 _WORD = re.compile(r"[^\W\d_]+")
 STEMS = (4, 5)
 
@@ -41,20 +45,20 @@ class SeverityModel:
 
 
 def fit_ordinal(
-    x: np.ndarray, grades: np.ndarray, ridge: float = 1e-3, steps: int = 400, rate: float = 0.05
+    x: np.ndarray, grades: np.ndarray, ridge: float = 5e-5, steps: int = 400, rate: float = 0.1
 ) -> tuple[np.ndarray, np.ndarray]:
     """Weights shared by all thresholds, and the ordered thresholds, by Adam's method."""
     n, k = len(x), GRADES
-    w, cuts = np.zeros(x.shape[1]), np.arange(1, k + 1, dtype=float)
-    m, v = np.zeros(len(w) + k), np.zeros(len(w) + k)
+    w, cuts = np.zeros(x.shape[1], x.dtype), np.arange(1, k + 1, dtype=x.dtype)
+    m, v = np.zeros(len(w) + k, x.dtype), np.zeros(len(w) + k, x.dtype)
     rows = np.arange(n)
     for t in range(1, steps + 1):
-        above = np.zeros((n, k + 2))  # P(grade >= 0), ..., P(grade >= k), 0
+        above = np.zeros((n, k + 2), x.dtype)  # P(grade >= 0), ..., P(grade >= k), 0
         above[:, 0] = 1
         above[:, 1:-1] = 1 / (1 + np.exp(np.clip(cuts - (x @ w)[:, None], -30, 30)))
         high, low = above[rows, grades], above[rows, grades + 1]
         gap = np.maximum(high - low, 1e-9)
-        to_cuts = np.zeros((n, k + 2))
+        to_cuts = np.zeros((n, k + 2), x.dtype)
         to_cuts[rows, grades] = high * (1 - high) / gap
         to_cuts[rows, grades + 1] -= low * (1 - low) / gap
         slope = np.concatenate(
@@ -96,8 +100,9 @@ def fit_severity(
         "toxicity-sample",
     )
     n = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
+    nothing = SeverityModel({}, tuple(float(10 + k) for k in range(GRADES)))
     if not n.get(0) or not n.get(1):
-        return SeverityModel({}, tuple(float(10 + k) for k in range(GRADES)))
+        return nothing
     share = [F.count_if(F.col("toxic") == y) / n[y] for y in (0, 1)]
     counted = (
         sample.select("toxic", F.explode("terms").alias("term"))
@@ -107,7 +112,10 @@ def fit_severity(
     strength = F.abs(F.col("toxic") - F.col("clean")) / F.sqrt(
         F.col("toxic") + F.col("clean") + F.lit(1 / n[1])
     )
-    top = counted.filter("n >= 3").orderBy(strength.desc(), "term").limit(MAX_TERMS).collect()
+    telling = (F.col("n") >= 3) & (strength * n[1] ** 0.5 >= LEAST_DEVIATIONS)
+    top = counted.filter(telling).orderBy(strength.desc(), "term").limit(MAX_TERMS).collect()
+    if not top:
+        return nothing
     names = [r["term"] for r in top]
     number = {t: i for i, t in enumerate(names)}
     marker = np.array([r["toxic"] > 10 * r["clean"] and not r["term"].endswith("-") for r in top])
@@ -124,7 +132,7 @@ def fit_severity(
 
 def severity(model: SeverityModel, text: Column) -> Column:
     """A struct of ``expected_severity``, the most probable ``grade`` (0 clean, then 1 to 3)
-    and ``toxic``: whether a grade above 0 is more likely than not."""
+    and ``toxic``: whether a grade above 0 has a probability of ``TOXIC_FROM`` or more."""
 
     @F.pandas_udf("expected_severity double, grade int, toxic boolean")
     def score(texts: pd.Series) -> pd.DataFrame:
@@ -134,7 +142,7 @@ def severity(model: SeverityModel, text: Column) -> Column:
             {
                 "expected_severity": above.sum(1),
                 "grade": each.argmax(1),
-                "toxic": above[:, 0] > 0.5,
+                "toxic": above[:, 0] >= TOXIC_FROM,
             }
         )
 
