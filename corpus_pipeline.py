@@ -30,7 +30,7 @@ def _with_text(docs: DataFrame, text) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that are more likely toxic than not go."""
+    """Documents that the severity model calls toxic go."""
     model = fit_severity(docs, read_table(spark, data_dir, "labels"))
     graded = docs.withColumn(FOUND, severity(model, F.col("text")))
     return graded.filter(~F.col(FOUND)["toxic"]).drop(FOUND)
