@@ -20,7 +20,8 @@ WINDOW = 128
 STRIDE = WINDOW // 2
 TRAINING_WINDOW = 64
 MARGIN = 40
-WINDOWS_PER_STEP = 2_048
+WINDOWS_PER_STEP = 1_024
+TEXTS_PER_STEP = 250
 
 _LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -157,7 +158,7 @@ def _tagged_spans(tagger: Tagger, texts: list[str]) -> list[list[Span]]:
                 jobs.append((i, w))
     jobs = sorted(set(jobs))
     padded = {i: np.pad(codes[i], (0, WINDOW + STRIDE)) for i, _ in jobs}
-    tags = {i: np.zeros(len(padded[i]), dtype=np.int64) for i in padded}
+    tags = {i: np.zeros(len(padded[i]), dtype=np.int8) for i in padded}
     quarter = WINDOW // 4
     for at in range(0, len(jobs), WINDOWS_PER_STEP):
         some = jobs[at : at + WINDOWS_PER_STEP]
@@ -199,7 +200,10 @@ def personal_spans(tagger: Tagger | None, text: Column) -> Column:
     def find(texts: pd.Series) -> pd.DataFrame:
         texts = [t or "" for t in texts]
         base = [sorted(pattern_spans(t)) for t in texts]
-        tagged = _tagged_spans(tagger, texts) if tagger else [[] for _ in texts]
+        tagged: list[list[Span]] = [[] for _ in texts]
+        for i in range(0, len(texts) if tagger else 0, TEXTS_PER_STEP):
+            some = slice(i, i + TEXTS_PER_STEP)
+            tagged[some] = _tagged_spans(tagger, texts[some])
         added = [sorted(_added(*x)) for x in zip(texts, base, tagged, strict=True)]
         named = [
             [[dict(zip(("kind", "start", "end"), s, strict=True)) for s in row] for row in rows]

@@ -9,7 +9,7 @@ HIDDEN = 16
 
 
 def letter_codes(text: str) -> np.ndarray:
-    return np.minimum(np.frombuffer(text.encode("utf-32-le"), "<u4"), LETTERS - 1).astype(np.int64)
+    return np.minimum(np.frombuffer(text.encode("utf-32-le"), "<u4"), LETTERS - 1).astype(np.uint8)
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
