@@ -11,7 +11,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 # Pieces kept per Python worker (about 250 bytes each) before the cache starts afresh.
-MAX_CACHED_PIECES = 500_000
+MAX_CACHED_PIECES = 400_000
 PIECES_PER_CALL = 2_000
 
 _TWO_SPACES = re.compile(r"\s\s")

@@ -2,13 +2,31 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadrules.session import new_work_path
 
 
+# Whole texts are large rows. Python workers get them in batches of so many rows and bytes
+# at most, where the session doesn't ask for still fewer.
+TEXT_BATCHES = {
+    "spark.sql.execution.arrow.maxRecordsPerBatch": 1_000,
+    "spark.sql.execution.arrow.maxBytesPerBatch": 8 << 20,
+}
+
+
+def bound_text_batches(spark: SparkSession) -> None:
+    for key, most in TEXT_BATCHES.items():
+        digits = re.fullmatch("[0-9]+", spark.conf.get(key))
+        if not digits or not 0 < int(digits[0]) <= most:
+            spark.conf.set(key, most)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    bound_text_batches(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
@@ -18,6 +36,7 @@ def kept_result(df: DataFrame, purpose: str) -> DataFrame:
     The copy cuts the lineage, is computed once however often it is read, and survives
     the loss of executors.
     """
+    bound_text_batches(df.sparkSession)
     path = new_work_path(df.sparkSession, purpose)
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
