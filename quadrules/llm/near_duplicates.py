@@ -22,7 +22,7 @@ HASHES = TREES * TREE_HASHES
 REGION_HASHES = 4
 # and with so many neighbours on either side. In regions of more documents, these are the
 # ones with the longest common prefix: the depth adapts to the region.
-NEIGHBOURS = 32
+NEIGHBOURS = 24
 # Standard deviations that an estimate may lie below the threshold.
 SLACK = 4.0
 WORDS_PER_STEP = 200_000
