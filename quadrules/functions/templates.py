@@ -2,7 +2,7 @@
 
 A template lists the quads a rule emits for each binding row: quads are separated by
 ``|``, the four terms of a quad (subject, predicate, object, graph) by ``~``, and a term
-is either a constant or a variable ``${name}`` naming a column of the rule's bindings.
+is text in which ``${name}`` stands for a column of the rule's bindings.
 Templates are parsed once, on the driver, into column expressions; values are therefore
 never pasted into text and re-split, so values containing ``~``, ``|`` or ``${`` stay
 intact, and no per-row Python runs.
@@ -16,20 +16,29 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-VARIABLE = re.compile(r"^\$\{([A-Za-z_][A-Za-z0-9_]*)\}$")
+VARIABLE = re.compile(r"\$\{([A-Za-z_][A-Za-z0-9_]*)\}")
 
 
 @dataclass(frozen=True)
 class Term:
-    """A constant, or a variable naming a binding column."""
+    """A constant, a variable naming a binding column, or text with variables inside."""
 
     value: str
     is_variable: bool = False
 
+    def variables(self) -> set[str]:
+        return {self.value} if self.is_variable else set(VARIABLE.findall(self.value))
+
     def column(self) -> Column:
+        """The term's value; null if one of its variables is."""
         if self.is_variable:
             return F.col(self.value).cast("string")
-        return F.lit(self.value)
+        if not self.variables():
+            return F.lit(self.value)
+        parts = VARIABLE.split(self.value)  # texts and names by turns
+        return F.concat(
+            *[F.col(x).cast("string") if i % 2 else F.lit(x) for i, x in enumerate(parts)]
+        )
 
 
 @dataclass(frozen=True)
@@ -42,12 +51,12 @@ class Head:
     g: Term
 
     def variables(self) -> set[str]:
-        return {t.value for t in (self.s, self.p, self.o, self.g) if t.is_variable}
+        return set().union(*(t.variables() for t in (self.s, self.p, self.o, self.g)))
 
 
 def term(text: str) -> Term:
-    """Parse one trimmed term; ``${name}`` is a variable, anything else a constant."""
-    m = VARIABLE.match(text)
+    """Parse one trimmed term; ``${name}`` alone is a variable."""
+    m = VARIABLE.fullmatch(text)
     if m:
         return Term(m.group(1), True)
     return Term(text)

@@ -28,8 +28,13 @@ def num(c: Column | str) -> Column:
 
 
 def num_text(c: Column | str) -> Column:
-    """A number written as text with at least one fractional digit (``3.0``)."""
-    return _col(c).cast("double").cast("string")
+    """A number written as text with at least one fractional digit (``3.0``),
+    never with an exponent."""
+    number = _col(c).cast("double")
+    short = (F.abs(number) < 1e7) & ((F.abs(number) >= 1e-3) | (number == 0))
+    digits = F.regexp_replace(number.try_cast("decimal(38,12)").cast("string"), "0+$", "")
+    plain = F.when(digits.endswith("."), F.concat(digits, F.lit("0"))).otherwise(digits)
+    return F.when(short, number.cast("string")).otherwise(plain)
 
 
 def count_text(c: Column | str) -> Column:

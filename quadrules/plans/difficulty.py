@@ -16,6 +16,7 @@ to the work folder and read back, which keeps the plan short.
 from __future__ import annotations
 
 import os
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,18 +71,31 @@ def response_cells(quads: DataFrame) -> DataFrame:
     )
 
 
+def _largest_change(before: tuple[DataFrame, ...], after: tuple[DataFrame, ...]) -> float:
+    changes = []
+    for old, new in zip(before, after, strict=True):
+        key, value = new.columns
+        both = new.join(old.withColumnRenamed(value, "old"), key)
+        changes.append(both.agg(F.max(F.abs(F.col(value) - F.col("old")))).first()[0] or 0.0)
+    return max(changes)
+
+
 def fit_rasch(
     spark: SparkSession,
     cells: DataFrame,
     work_path: str,
-    steps: int = 12,
+    steps: int | None = None,
     prior_var: float = 1.0,
+    tolerance: float = 1e-4,
 ) -> tuple[DataFrame, DataFrame]:
-    """Abilities (answer, ability) and difficulties (question, difficulty)."""
+    """Abilities (answer, ability) and difficulties (question, difficulty).
+
+    Steps go on until no estimate changes by more than ``tolerance``, or for ``steps``.
+    """
     cells = prog.materialize_frame(spark, cells, os.path.join(work_path, "cells"))
     theta = cells.select("answer").distinct().withColumn("ability", F.lit(0.0))
     beta = cells.select("question").distinct().withColumn("difficulty", F.lit(0.0))
-    for step in range(steps):
+    for step in count() if steps is None else range(steps):
         rows = cells.join(theta, "answer").join(beta, "question")
         p = F.lit(1.0) / (F.lit(1.0) + F.exp(F.col("difficulty") - F.col("ability")))
         rows = rows.select(
@@ -108,12 +122,15 @@ def fit_rasch(
                 / (F.col("h") + 1.0 / prior_var)
             ).alias("difficulty"),
         )
+        before = (theta, beta)
         theta = prog.materialize_frame(spark, new_theta, os.path.join(work_path, f"theta={step}"))
         beta = prog.materialize_frame(spark, new_beta, os.path.join(work_path, f"beta={step}"))
+        if steps is None and _largest_change(before, (theta, beta)) <= tolerance:
+            break
     return theta, beta
 
 
-def item_difficulty_of(spark: SparkSession, quads: DataFrame, steps: int = 12) -> DataFrame:
+def item_difficulty_of(spark: SparkSession, quads: DataFrame, steps: int | None = None) -> DataFrame:
     """One row per question and per answer: kind, id, estimate, decisions, right ones."""
     work = new_work_path(spark, "rasch")
     cells = response_cells(quads)

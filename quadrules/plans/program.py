@@ -164,6 +164,7 @@ class ProgramRun:
     groups: list[list[Rule]]
     outputs: list[DataFrame] = field(default_factory=list)
     paths: list[str] = field(default_factory=list)
+    facts: DataFrame | None = None  # the base facts as the groups read them
 
     def derived(self) -> DataFrame:
         return reduce(lambda a, b: a.unionByName(b), self.outputs)
@@ -175,10 +176,14 @@ def _fs_path(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs_path(spark, path)
+    return bool(fs.exists(hpath))
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether a group output folder carries its completion marker."""
-    fs, hpath = _fs_path(spark, path.rstrip("/") + "/" + DONE_MARKER)
-    return bool(fs.exists(hpath))
+    return path_exists(spark, path.rstrip("/") + "/" + DONE_MARKER)
 
 
 def mark_complete(spark: SparkSession, path: str) -> None:
@@ -190,18 +195,21 @@ def mark_complete(spark: SparkSession, path: str) -> None:
 DONE_MARKER = "_GROUP_COMPLETE"
 
 
-def facts_by_predicate(spark: SparkSession, base: DataFrame, path: str) -> DataFrame:
-    """The base facts ``(s, p, o)`` written once, partitioned by predicate.
+def facts_by_predicate(
+    spark: SparkSession, base: DataFrame, path: str, predicates: set[str]
+) -> DataFrame:
+    """The base facts ``(s, p, o)`` of some predicates written once, partitioned by predicate.
 
     Every triple pattern of every rule filters on one constant predicate; on this layout
     the filter becomes partition pruning, so a pattern reads only its predicate's files
-    instead of the whole table (rules scan the facts about fifty times in a run). The
-    write needs no shuffle: each input task writes one file per predicate it holds, and
-    there are only a dozen predicates, so file counts stay proportional to the input
-    splits. A completed copy (marker present) is reused.
+    instead of the whole table (rules scan the facts about fifty times in a run). Only
+    predicates that the program reads are copied, so no label text is. Rows are rebalanced
+    on the predicate, so the number of files follows the data's size. A completed copy
+    (marker present) is reused.
     """
     if not is_complete(spark, path):
-        base.select("s", "p", "o").write.mode("overwrite").partitionBy("p").parquet(path)
+        wanted = base.select("s", "p", "o").where(F.col("p").isin(sorted(predicates)))
+        wanted.hint("rebalance", "p").write.mode("overwrite").partitionBy("p").parquet(path)
         mark_complete(spark, path)
     return spark.read.schema("s string, o string, p string").parquet(path).select(
         "s", "p", "o"
@@ -217,6 +225,7 @@ def run_program(
     work_path: str | None = None,
     through: int | None = None,
     prepare: bool = True,
+    also_read: frozenset[str] = frozenset(),
 ) -> ProgramRun:
     """Run the groups of a program in order, materializing each.
 
@@ -226,7 +235,8 @@ def run_program(
     again with the same ``work_path`` (same base and rules) resumes a stopped run: the
     group that was being written when it stopped has no marker and is rewritten with
     overwrite, which discards its partial files. ``prepare`` first lays the base facts
-    out by predicate (see ``facts_by_predicate``); pass False when ``base`` already is.
+    out by predicate (see ``facts_by_predicate``), with the predicates ``also_read`` by the
+    caller; pass False when ``base`` already is.
     """
     rules = list(RULES if rules is None else rules)
     groups = groups_of(rules, grouping)
@@ -235,7 +245,9 @@ def run_program(
     work_path = work_path or new_work_path(spark, f"program-{grouping}")
     run = ProgramRun(groups)
     if prepare and groups:
-        base = facts_by_predicate(spark, base, os.path.join(work_path, "facts"))
+        read = set(also_read).union(*(r.reads | r.negates for r in rules))
+        base = facts_by_predicate(spark, base, os.path.join(work_path, "facts"), read)
+    run.facts = base
     for k, group in enumerate(groups, start=1):
         path = os.path.join(work_path, f"group={k}")
         if is_complete(spark, path):
@@ -260,6 +272,18 @@ def derive(
     return run_program(spark, base, rules, grouping, vocab).derived()
 
 
+def needed_rules(rule: Rule, rules: list[Rule]) -> list[Rule]:
+    """The rules whose output ``rule`` reads or negates, directly or through others."""
+    found: set[str] = set()
+    wanted = [rule]
+    while wanted:
+        predicates = wanted[0].reads | wanted.pop(0).negates
+        new = [r for r in rules if r.name not in found and r.derives & predicates]
+        found.update(r.name for r in new)
+        wanted += new
+    return [r for r in rules if r.name in found]
+
+
 def single_rule(
     spark: SparkSession,
     base: DataFrame,
@@ -267,12 +291,16 @@ def single_rule(
     rules: list[Rule] | None = None,
     vocab: Vocabulary = VOCAB,
 ) -> DataFrame:
-    """The quads of one rule, evaluated on base plus all strata before its own."""
+    """The quads of one rule, evaluated on base plus the output of the rules it needs."""
     rules = list(RULES if rules is None else rules)
-    level = compute_strata(rules)
     rule = next(r for r in rules if r.name == name)
-    before = run_program(spark, base, rules, STRATA, vocab, through=level[rule.name] - 1)
-    return rule_quads(rule, facts_over(base, before.outputs), vocab)
+    needed = needed_rules(rule, rules)
+    if not needed:
+        return rule_quads(rule, facts_over(base, []), vocab)
+    before = run_program(
+        spark, base, needed, STRATA, vocab, also_read=rule.reads | rule.negates
+    )
+    return rule_quads(rule, facts_over(before.facts, before.outputs), vocab)
 
 
 def single_group(

@@ -66,11 +66,10 @@ def run_to_batches(
 
 
 def read_batches(spark: SparkSession, out_path: str, schema) -> DataFrame:
-    """All rows appended by a stream so far (empty when nothing arrived yet)."""
-    try:
-        return spark.read.schema(schema).parquet(out_path).drop("batch")
-    except Exception:
+    """All rows appended by a stream so far (empty while its folder doesn't exist)."""
+    if not prog.path_exists(spark, out_path):
         return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(out_path).drop("batch")
 
 
 # ---------------------------------------------------------------- feed to store
@@ -302,7 +301,8 @@ def stream_scores(
         facts = prog.materialize(
             spark, facts_of_answers(store, answers), f"{work}/facts/batch={batch_id}"
         )
-        scored = results_of(prog.derive(spark, facts))
+        # Lines shared with other answers bring parts of those; only complete ones count.
+        scored = results_of(prog.derive(spark, facts)).join(answers, "answer", "left_semi")
         # Affected answers without any result keep a marker row so that older results
         # of theirs are replaced by "no result".
         marker = answers.join(scored.select("answer"), "answer", "left_anti").select(

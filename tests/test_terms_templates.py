@@ -49,3 +49,15 @@ def test_template_value_containing_placeholder_is_not_substituted_again(spark):
     rows = spark.createDataFrame([("${y}", "v")], "x string, y string")
     got = construct(rows, parse_template("${x} ~ p ~ ${y} ~ r")).select(F.col("s")).first()[0]
     assert got == "${y}"
+
+
+def test_variables_inside_terms_and_plain_numbers(spark):
+    from quadrules.functions.templates import parse_template
+    from quadrules.functions.terms import num_text
+
+    (head,) = parse_template("urn:${x}/n-${y} ~ p ~ ${y} ~ g", {"x", "y"})
+    df = spark.createDataFrame([("a", 10000001.0), ("b", None)], "x string, y double")
+    rows = df.withColumn("y", num_text("y")).select(head.s.column()).collect()
+    assert [r[0] for r in rows] == ["urn:a/n-10000001.0", None]
+    with pytest.raises(ValueError):
+        parse_template("${nope}-1 ~ p ~ o ~ g", {"x"})
