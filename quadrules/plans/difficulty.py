@@ -86,7 +86,7 @@ def fit_rasch(
     work_path: str,
     steps: int | None = None,
     prior_var: float = 1.0,
-    tolerance: float = 1e-4,
+    tolerance: float = 1e-3,
 ) -> tuple[DataFrame, DataFrame]:
     """Abilities (answer, ability) and difficulties (question, difficulty).
 
