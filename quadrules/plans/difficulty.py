@@ -7,10 +7,11 @@ unticked (a tick is any rightly or wrongly ticked row of one of its lines). Per
 
 Model: P(right) = sigmoid(ability(answer) - difficulty(question)), with a standard
 normal prior on both (so an answer with all decisions right still gets a finite
-ability). Fitting: a fixed number of simultaneous Newton steps on the log posterior.
-Every step is two joins and two aggregations (by answer and by question, partial sums
-per task, so a popular question never sits in one task), and its estimates are written
-to the work folder and read back, which keeps the plan short.
+ability). Fitting: simultaneous Newton steps on the log posterior until they settle. Every
+step is two joins and two aggregations. The join by answer comes last, so rows lie by answer
+when they are summed: a popular question costs one partial sum per task, and its join may be
+split as a shuffle follows it. Estimates are written to the work folder and read back, which
+keeps the plan short.
 """
 
 from __future__ import annotations
@@ -96,7 +97,7 @@ def fit_rasch(
     theta = cells.select("answer").distinct().withColumn("ability", F.lit(0.0))
     beta = cells.select("question").distinct().withColumn("difficulty", F.lit(0.0))
     for step in count() if steps is None else range(steps):
-        rows = cells.join(theta, "answer").join(beta, "question")
+        rows = cells.join(beta, "question").join(theta, "answer")
         p = F.lit(1.0) / (F.lit(1.0) + F.exp(F.col("difficulty") - F.col("ability")))
         rows = rows.select(
             "answer", "question", "ability", "difficulty",

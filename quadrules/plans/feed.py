@@ -11,8 +11,9 @@ from ..sources.tables import read_feed, read_quads, table_path
 from . import program as prog
 from .scoring import results_of
 
-# Base quads count as added before every feed row.
-BASE_SEQ = -(2**63)
+# A quad's newest event decides: its version is twice the sequence number (0 or more), plus
+# one if the event adds the quad. Base quads count as added before every change.
+BASE_VERSION = -1
 
 
 def deduplicated(feed: DataFrame) -> DataFrame:
@@ -20,21 +21,33 @@ def deduplicated(feed: DataFrame) -> DataFrame:
     return feed.dropDuplicates(["seq"])
 
 
-def apply_changes(base: DataFrame, feed: DataFrame) -> DataFrame:
-    """The set of quads present after applying the feed to the base quads.
+def base_versions(base: DataFrame) -> DataFrame:
+    return base.select(*QUAD_COLUMNS, F.lit(BASE_VERSION).cast("long").alias("version"))
+
+
+def change_versions(feed: DataFrame) -> DataFrame:
+    added = F.col("op").eqNullSafe("add").cast("long")
+    return feed.select(*QUAD_COLUMNS, (F.col("seq") * 2 + added).alias("version"))
 
-    Base rows become ``add`` events older than any feed row; for every quad (null equal
-    to null) the event with the highest seq decides. That is one aggregation keyed by
-    the quad over base and feed together, with no join; ``max_by`` keeps a single
-    (seq, op) per group, so a quad with many events costs one partial aggregate per
-    task.
+
+def newest_versions(versions: DataFrame) -> DataFrame:
+    """One row per quad (null equal to null) with its highest version.
+
+    A redelivered row has the version of the first delivery, so it changes nothing. The
+    buffer of the aggregation is one number, so Spark hashes and never sorts, and a quad
+    with many events costs one partial row per task.
     """
-    events = base.select(*QUAD_COLUMNS, F.lit(BASE_SEQ).alias("seq"), F.lit("add").alias("op"))
-    changes = deduplicated(feed).select(*QUAD_COLUMNS, "seq", "op")
-    last = events.unionByName(changes).groupBy(*QUAD_COLUMNS).agg(
-        F.max_by("op", "seq").alias("op")
-    )
-    return last.where(F.col("op") == "add").select(*QUAD_COLUMNS)
+    return versions.groupBy(*QUAD_COLUMNS).agg(F.max("version").alias("version"))
+
+
+def present(versions: DataFrame) -> DataFrame:
+    """The quads whose newest event added them."""
+    return versions.where(F.col("version").bitwiseAND(F.lit(1)) == 1).select(*QUAD_COLUMNS)
+
+
+def apply_changes(base: DataFrame, feed: DataFrame) -> DataFrame:
+    """The set of quads present after applying the feed to the base quads."""
+    return present(newest_versions(base_versions(base).unionByName(change_versions(feed))))
 
 
 def feed_apply_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ..schema import VOCAB
 from ..session import new_work_path
 from ..sources.tables import read_quads, table_path
+from . import program as prog
 
 
 def subclass_edges(quads: DataFrame) -> DataFrame:
@@ -21,42 +22,30 @@ def subclass_edges(quads: DataFrame) -> DataFrame:
     )
 
 
-def transitive_closure(
-    spark: SparkSession, edges: DataFrame, work_path: str, max_rounds: int | None = None
-) -> DataFrame:
+def transitive_closure(spark: SparkSession, edges: DataFrame, work_path: str) -> DataFrame:
     """All (sub, super) pairs joined by a chain of one or more edges, cycles included.
 
-    Semi-naive evaluation: each round joins only the pairs found in the previous round
-    with the edges and keeps those not seen before, until a round finds nothing. Every
-    round is written to the work folder and read back, so plans stay short and a lost
-    executor never forces a recompute of earlier rounds. The loop on the driver only
-    counts the new pairs; the number of rounds is the longest chain without repeats.
-    Every round adds at least one new pair and there are finitely many, so the loop
-    ends without a bound; ``max_rounds`` optionally stops it with an error instead.
+    Each round joins the pairs that the last one found with all pairs known so far, so the
+    chains it covers are twice as long and the number of rounds is the logarithm of the
+    longest one. Only new pairs are written, to a folder of their own in the work folder;
+    plans stay short and a lost executor never forces a recompute of earlier rounds. The
+    loop ends when a round finds nothing, which must happen as there are finitely many pairs.
     """
-    def save(df: DataFrame, name: str) -> DataFrame:
-        path = os.path.join(work_path, name)
-        df.write.mode("overwrite").parquet(path)
-        return spark.read.parquet(path)
-
-    e = save(edges.select("sub", "super"), "edges")
-    closure = e
-    delta = e
-    k = 0
-    while max_rounds is None or k < max_rounds:
-        k += 1
-        step = (
-            delta.select("sub", F.col("super").alias("mid"))
-            .join(e.select(F.col("sub").alias("mid"), "super"), "mid")
+    new = edges.select("sub", "super").distinct()
+    paths: list[str] = []
+    while True:
+        paths.append(os.path.join(work_path, f"round={len(paths)}"))
+        new = prog.materialize_frame(spark, new, paths[-1])
+        closure = spark.read.schema(new.schema).parquet(*paths)
+        if new.isEmpty():
+            return closure
+        new = (
+            new.withColumnRenamed("super", "mid")
+            .join(closure.withColumnRenamed("sub", "mid"), "mid")
             .select("sub", "super")
             .distinct()
             .join(closure, ["sub", "super"], "left_anti")
         )
-        delta = save(step, f"delta={k}")
-        if delta.isEmpty():
-            return closure
-        closure = save(closure.unionByName(delta), f"closure={k}")
-    raise RuntimeError(f"closure did not converge in {max_rounds} rounds")
 
 
 def class_closure_of(spark: SparkSession, quads: DataFrame) -> DataFrame:

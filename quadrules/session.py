@@ -10,13 +10,16 @@ from pyspark.sql import SparkSession
 
 # Settings every job of the library relies on: ANSI SQL (explicit try_cast everywhere),
 # adaptive execution for runtime broadcast decisions, partition coalescing and skew-join
-# splitting, and UTC for every timestamp.
+# splitting, UTC for every timestamp, and streaming state on disk instead of in memory.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.ui.enabled": "false",
 }
 

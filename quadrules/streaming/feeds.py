@@ -1,29 +1,34 @@
 """Structured Streaming jobs over the quad change feed and over text lines.
 
-Pattern shared by all jobs: ``readStream`` of Parquet files (new files are new rows),
-a stateless cleanup per micro-batch inside ``foreachBatch``, and an append of the
-batch's rows to a folder named by the batch id. Writing a batch folder with overwrite
-makes a replayed batch (after a failure between the write and the checkpoint commit)
-replace its own earlier output instead of adding a copy, so the sink is exactly-once
-together with the checkpoint. Serving views resolve the appended batches with one
-aggregation (highest seq wins, redelivered seqs collapse), so no state grows inside the
-stream, late rows are never dropped, and a stop and restart resumes from the checkpoint.
+Every job reads new Parquet files with ``readStream`` and writes what a micro-batch changes
+to a folder named by the batch's number. A batch that is replayed after a failure replaces
+its own output, so together with the stream's checkpoint each row counts exactly once, and a
+stopped job resumes where it was.
+
+* Counts are streaming aggregations. Their state lives in the checkpoint; each batch emits
+  the counts that it changed. For event times, state is dropped once no row can be late.
+* The quad store and the scores are kept by ``LiveQuads``: a batch rewrites only the parts of
+  the store that it touches.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..plans import program as prog
-from ..plans.feed import apply_changes
 from ..plans.scoring import results_of
 from ..plans.text import word_counts
 from ..schema import FEED_SCHEMA, QUAD_COLUMNS, TEXT_LINES_SCHEMA, VOCAB
 from ..session import new_work_path
 from ..sources.tables import read_quads, table_path
+from .live_quads import LiveQuads
+
+# Feed rows arrive up to 72 hours after their event.
+LATENESS = "73 hours"
 
 
 def exact_file_glob(data_dir: str, name: str) -> str:
@@ -46,59 +51,40 @@ def lines_stream(spark: SparkSession, path: str, files_per_trigger: int | None =
     return reader.parquet(path)
 
 
-def run_to_batches(
-    stream: DataFrame, transform, out_path: str, checkpoint: str, available_now: bool = True
-):
-    """Run ``transform`` on every micro-batch and write its result to
-    ``out_path/batch=<id>`` (overwrite, so replays are idempotent)."""
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        transform(batch).write.mode("overwrite").parquet(f"{out_path}/batch={batch_id}")
-
-    writer = stream.writeStream.foreachBatch(write_batch).option(
-        "checkpointLocation", checkpoint
+def run_stream(
+    stream: DataFrame,
+    write_batch: Callable[[DataFrame, int], None],
+    checkpoint: str,
+    output_mode: str = "append",
+) -> None:
+    """Pass everything that has arrived to ``write_batch``, one micro-batch after another."""
+    query = (
+        stream.writeStream.foreachBatch(write_batch)
+        .outputMode(output_mode)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    query = writer.start()
-    if available_now:
-        query.awaitTermination()
-    return query
-
-
-def read_batches(spark: SparkSession, out_path: str, schema) -> DataFrame:
-    """All rows appended by a stream so far (empty while its folder doesn't exist)."""
-    if not prog.path_exists(spark, out_path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(out_path).drop("batch")
+    query.awaitTermination()
 
 
 # ---------------------------------------------------------------- feed to store
 
 
-CHANGE_SCHEMA = FEED_SCHEMA
-
-
-def feed_changes(batch: DataFrame) -> DataFrame:
-    """A micro-batch of the feed with redelivered rows (same seq) dropped."""
-    return batch.dropDuplicates(["seq"])
-
-
-def current_store(spark: SparkSession, base: DataFrame, changes_path: str) -> DataFrame:
-    """The store as of the last committed batch: base quads with every change applied,
-    the highest seq deciding per quad (a seq delivered in two batches counts once)."""
-    changes = read_batches(spark, changes_path, CHANGE_SCHEMA)
-    return apply_changes(base, changes)
-
-
 def stream_feed_into_store(
-    spark: SparkSession, base: DataFrame, feed_path: str, store_path: str
+    spark: SparkSession,
+    base: DataFrame,
+    feed_path: str,
+    store_path: str,
+    files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Stream the feed into ``store_path/changes`` and return the resolved store."""
-    changes_path = f"{store_path}/changes"
-    run_to_batches(
-        feed_stream(spark, feed_path), feed_changes, changes_path, f"{store_path}/_checkpoint"
-    )
-    return current_store(spark, base, changes_path)
+    """Apply what has arrived of the feed to the store in ``store_path``, which starts with
+    the base quads, and return the store's quads."""
+    store = LiveQuads(spark, store_path)
+    store.start(base)
+    feed = feed_stream(spark, feed_path, files_per_trigger)
+    run_stream(feed, store.update, f"{store_path}/_checkpoint")
+    return store.quads()
 
 
 def stream_feed_to_store(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,94 +95,75 @@ def stream_feed_to_store(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- event-time counts
+# ---------------------------------------------------------------- running counts
+
+
+def running_counts(
+    spark: SparkSession, counts: DataFrame, keys: list[str], work: str
+) -> DataFrame:
+    """Run a streaming aggregation into ``work`` and return its current counts.
+
+    Each micro-batch writes the new values of the counts it changed to
+    ``work/updates/batch=<number>``. Counts only grow, so the highest value is the current one.
+    """
 
+    def emit(changed: DataFrame, batch_id: int) -> None:
+        changed.write.mode("overwrite").parquet(f"{work}/updates/batch={batch_id}")
 
-def _new_answer_rows(batch: DataFrame) -> DataFrame:
-    return batch.dropDuplicates(["seq"]).where(
-        (F.col("op") == "add")
-        & (F.col("p") == VOCAB.type)
-        & (F.col("o") == VOCAB.answer_class)
-    ).select("seq", "s", "g", "event_at")
+    run_stream(counts, emit, f"{work}/_checkpoint", "update")
+    if not prog.path_exists(spark, f"{work}/updates"):
+        return spark.createDataFrame([], counts.schema)
+    updates = spark.read.schema(counts.schema).parquet(f"{work}/updates")
+    values = [c for c in counts.columns if c not in keys]
+    return updates.groupBy(*keys).agg(*(F.max(c).alias(c) for c in values))
 
 
-def answers_per_hour(events: DataFrame) -> DataFrame:
-    """Distinct new answers per (event hour, graph); repeats of a seq count once."""
+def answers_per_hour(feed: DataFrame) -> DataFrame:
+    """Distinct new answers per (event hour, graph); repeated rows count once."""
+    is_new = (F.col("op") == "add") & (F.col("p") == VOCAB.type) & (F.col("o") == VOCAB.answer_class)
     return (
-        events.dropDuplicates(["seq"])
-        .groupBy(F.date_trunc("hour", "event_at").alias("hour"), "g")
-        .agg(F.countDistinct("s").alias("n_answers"))
+        feed.withWatermark("event_at", LATENESS)
+        .where(is_new)
+        .select(F.window("event_at", "1 hour").alias("during"), "g", "s")
+        .dropDuplicates(["during", "g", "s"])
+        .groupBy("during", "g")
+        .agg(F.count("s").alias("n_answers"))
+        .select(F.col("during.start").alias("hour"), "g", "n_answers")
     )
 
 
 def stream_answers_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """New answers per session graph and event hour from the streamed feed."""
-    work = new_work_path(spark, "answers-per-hour")
-    run_to_batches(
-        feed_stream(spark, exact_file_glob(data_dir, "quad_feed")),
-        _new_answer_rows,
-        f"{work}/events",
-        f"{work}/_checkpoint",
-    )
-    schema = "seq bigint, s string, g string, event_at timestamp"
-    return answers_per_hour(read_batches(spark, f"{work}/events", schema))
-
+    counts = answers_per_hour(feed_stream(spark, exact_file_glob(data_dir, "quad_feed")))
+    return running_counts(spark, counts, ["hour", "g"], new_work_path(spark, "answers-per-hour"))
 
-def _tick_rows(batch: DataFrame) -> DataFrame:
-    return batch.dropDuplicates(["seq"]).where(
-        (F.col("op") == "add") & F.col("p").isin(VOCAB.rightly, VOCAB.wrongly)
-    ).select("seq", "p", "g", "event_at")
 
-
-def ticks_per_window(events: DataFrame, minutes: int = 10) -> DataFrame:
-    """Right and wrong tick rows per (event-time window, graph)."""
-    w = F.window("event_at", f"{minutes} minutes")
+def ticks_per_window(feed: DataFrame, minutes: int = 10) -> DataFrame:
+    """Right and wrong tick rows per (event-time window, graph); a repeated seq counts once."""
     return (
-        events.dropDuplicates(["seq"])
-        .groupBy(w.start.alias("window_start"), "g")
+        feed.withWatermark("event_at", LATENESS)
+        .where((F.col("op") == "add") & F.col("p").isin(VOCAB.rightly, VOCAB.wrongly))
+        .dropDuplicates(["seq", "event_at"])
+        .groupBy(F.window("event_at", f"{minutes} minutes").alias("during"), "g")
         .agg(
-            F.count(F.when(F.col("p") == VOCAB.rightly, F.lit(1))).alias("n_right"),
-            F.count(F.when(F.col("p") == VOCAB.wrongly, F.lit(1))).alias("n_wrong"),
+            F.count_if(F.col("p") == VOCAB.rightly).alias("n_right"),
+            F.count_if(F.col("p") == VOCAB.wrongly).alias("n_wrong"),
         )
+        .select(F.col("during.start").alias("window_start"), "g", "n_right", "n_wrong")
     )
 
 
 def stream_ticks_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tick facts per session graph in ten-minute event-time windows, streamed."""
+    counts = ticks_per_window(feed_stream(spark, exact_file_glob(data_dir, "quad_feed")))
     work = new_work_path(spark, "ticks-per-window")
-    run_to_batches(
-        feed_stream(spark, exact_file_glob(data_dir, "quad_feed")),
-        _tick_rows,
-        f"{work}/events",
-        f"{work}/_checkpoint",
-    )
-    schema = "seq bigint, p string, g string, event_at timestamp"
-    return ticks_per_window(read_batches(spark, f"{work}/events", schema))
-
-
-# ---------------------------------------------------------------- word counts
-
-
-def stream_word_counts(
-    spark: SparkSession, lines_path: str, out_path: str, checkpoint: str
-) -> DataFrame:
-    """Running word counts over streamed lines.
-
-    Each micro-batch is counted on its own (partial counts per task), and the batch's
-    counts are appended; the current counts are the sum over batches. The checkpoint
-    makes a restart continue after the last committed batch, so no line counts twice.
-    """
-    run_to_batches(lines_stream(spark, lines_path), word_counts, out_path, checkpoint)
-    partial = read_batches(spark, out_path, "word string, count bigint")
-    return partial.groupBy("word").agg(F.sum("count").cast("long").alias("count"))
+    return running_counts(spark, counts, ["window_start", "g"], work)
 
 
 def stream_wordcount(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word counts kept current while text lines stream in."""
-    work = new_work_path(spark, "stream-wordcount")
-    return stream_word_counts(
-        spark, exact_file_glob(data_dir, "text_lines"), f"{work}/counts", f"{work}/_checkpoint"
-    )
+    counts = word_counts(lines_stream(spark, exact_file_glob(data_dir, "text_lines")))
+    return running_counts(spark, counts, ["word"], new_work_path(spark, "stream-wordcount"))
 
 
 # ---------------------------------------------------------------- scoring
@@ -272,57 +239,44 @@ RESULT_SCHEMA = "answer string, rule string, result string, result_value double"
 
 
 def stream_scores(
-    spark: SparkSession, base: DataFrame, feed_path: str, work: str
+    spark: SparkSession,
+    base: DataFrame,
+    feed_path: str,
+    work: str,
+    files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Score results kept current while the feed streams in.
 
-    Initial results come from one run over the distinct base quads. Each micro-batch appends its
-    changes, finds the answers they can affect, reruns the rule program on just the
-    facts of those answers, and writes their new results as the batch's output; the
+    The first results come from one run over the distinct base quads. Each micro-batch
+    updates the quad store, finds the answers it can affect, reruns the rule program on just
+    the facts of those answers, and writes their new results as the batch's output; the
     current results are, per answer, those of the last batch that rescored it.
     """
-    changes_path = f"{work}/changes"
     results_path = f"{work}/results"
-    # The store is a set of facts (as after applying any change), so the first scores
-    # come from the distinct base quads.
-    initial_store = base.select(*QUAD_COLUMNS).distinct()
-    initial = results_of(prog.derive(spark, initial_store)).withColumn(
-        "batch", F.lit(-1).cast("long")
-    )
-    initial.write.mode("overwrite").parquet(f"{results_path}/batch=-1")
-
-    def rescore(batch: DataFrame, batch_id: int) -> None:
-        changes = feed_changes(batch)
-        changes.write.mode("overwrite").parquet(f"{changes_path}/batch={batch_id}")
-        store = apply_changes(base, read_batches(spark, changes_path, CHANGE_SCHEMA))
-        answers = affected_answers(store, changes.select(*QUAD_COLUMNS))
+    store = LiveQuads(spark, f"{work}/store")
+    store.start(base)
+    if not prog.path_exists(spark, f"{results_path}/batch=-1/_SUCCESS"):
+        first = results_of(prog.derive(spark, store.quads()))
+        first.write.mode("overwrite").parquet(f"{results_path}/batch=-1")
+
+    def rescore(changes: DataFrame, batch_id: int) -> None:
+        store.update(changes, batch_id)
+        quads = store.quads()
+        answers = affected_answers(quads, changes.select(*QUAD_COLUMNS))
         answers = prog.materialize_frame(spark, answers, f"{work}/affected/batch={batch_id}")
         # Written once: every rule of every stratum scans these facts again.
         facts = prog.materialize(
-            spark, facts_of_answers(store, answers), f"{work}/facts/batch={batch_id}"
+            spark, facts_of_answers(quads, answers), f"{work}/facts/batch={batch_id}"
         )
         # Lines shared with other answers bring parts of those; only complete ones count.
-        scored = results_of(prog.derive(spark, facts)).join(answers, "answer", "left_semi")
-        # Affected answers without any result keep a marker row so that older results
-        # of theirs are replaced by "no result".
-        marker = answers.join(scored.select("answer"), "answer", "left_anti").select(
-            "answer",
-            F.lit(None).cast("string").alias("rule"),
-            F.lit(None).cast("string").alias("result"),
-            F.lit(None).cast("double").alias("result_value"),
+        scored = results_of(prog.derive(spark, facts))
+        # Affected answers without any result get a row without a rule, so that older
+        # results of theirs are replaced by "no result".
+        answers.join(scored, "answer", "left").write.mode("overwrite").parquet(
+            f"{results_path}/batch={batch_id}"
         )
-        scored.unionByName(marker).withColumn("batch", F.lit(batch_id).cast("long")).write.mode(
-            "overwrite"
-        ).parquet(f"{results_path}/batch={batch_id}")
 
-    query = (
-        feed_stream(spark, feed_path)
-        .writeStream.foreachBatch(rescore)
-        .option("checkpointLocation", f"{work}/_checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    run_stream(feed_stream(spark, feed_path, files_per_trigger), rescore, f"{work}/_checkpoint")
     return latest_results(spark, results_path)
 
 
