@@ -77,7 +77,13 @@ class Phrases:
         return places[index.locate(rows)], phrase
 
 
-def _search_shard(phrases: Phrases, texts: list[list[bytes]]) -> pd.DataFrame:
+def _places(text: str, starts: list[int], ends: list[int]) -> tuple[list[int], list[int]]:
+    """Where spans of words begin and end in the text's UTF-8 bytes."""
+    words = [m.span() for m in _WORD.finditer(text.encode().translate(_LETTERS))]
+    return [words[a][0] for a in starts], [words[b - 1][1] for b in ends]
+
+
+def _search_shard(phrases: Phrases, values: list, texts: list[list[bytes]]) -> pd.DataFrame:
     sizes = np.array([len(w) for w in texts], dtype=np.int64)
     first = np.cumsum(sizes + 1) - sizes - 1
     codes = np.zeros(int((sizes + 1).sum()), dtype=np.int64)
@@ -98,29 +104,36 @@ def _search_shard(phrases: Phrases, texts: list[list[bytes]]) -> pd.DataFrame:
         d = int(np.searchsorted(first, a, side="right")) - 1
         spans[d][0].append(a - int(first[d]))
         spans[d][1].append(b - int(first[d]))
+    places = [_places(v, *s) if s[0] else s for v, s in zip(values, spans, strict=True)]
     return pd.DataFrame(
         {
             "n_words": sizes,
             "starts": [s for s, _ in spans],
             "ends": [e for _, e in spans],
+            "first_bytes": [s for s, _ in places],
+            "end_bytes": [e for _, e in places],
             "items": [sorted(x) for x in items],
         }
     )
 
 
 def _search(phrases: Phrases, text: Column) -> Column:
-    @F.pandas_udf("n_words long, starts array<int>, ends array<int>, items array<string>")
+    @F.pandas_udf(
+        "n_words long, starts array<int>, ends array<int>, first_bytes array<int>, "
+        "end_bytes array<int>, items array<string>"
+    )
     def search(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            parts, texts, size = [], [], 0
+            parts, values, texts, size = [], [], [], 0
             for value in batch:
+                values.append(value)
                 texts.append(plain_words(value))
                 size += len(texts[-1])
                 if size >= SHARD_WORDS:
-                    parts.append(_search_shard(phrases, texts))
-                    texts, size = [], 0
+                    parts.append(_search_shard(phrases, values, texts))
+                    values, texts, size = [], [], 0
             if texts or not parts:
-                parts.append(_search_shard(phrases, texts))
+                parts.append(_search_shard(phrases, values, texts))
             yield pd.concat(parts, ignore_index=True)
 
     return search.asNondeterministic()(text)  # so that it runs once for each row
@@ -148,7 +161,8 @@ def benchmark_passages(
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """``docs`` with a struct ``found_col``: ``n_words``, ``spans`` of words that benchmark
-    phrases cover, merged, and the ``items`` they come from.
+    phrases cover, merged, the same as ``places`` in the text's bytes, and the ``items`` that
+    they come from.
 
     ``benchmark`` has ``item_id`` and ``text``. Documents stay where they are read: each
     task indexes its own, about a million words at a time, and searches the index for all
@@ -166,44 +180,34 @@ def benchmark_passages(
         phrases = Phrases([(r["item_id"] or "", r["text"]) for r in rows])
         found = found.withColumn(name, _search(phrases, F.col(text_col)))
     parts = [F.col(f"`{n}`") for n in names]
-    spans = [
-        F.arrays_zip(p["starts"].alias("start"), p["ends"].alias("end")).cast(
-            "array<struct<start:int,end:int>>"
-        )
-        for p in parts
-    ]
-    all_spans = _merged(F.concat(*spans)) if blocks > 1 else spans[0]
+
+    def spans(start: str, end: str) -> Column:
+        each = [
+            F.arrays_zip(p[start].alias("start"), p[end].alias("end")).cast(
+                "array<struct<start:int,end:int>>"
+            )
+            for p in parts
+        ]
+        return _merged(F.concat(*each)) if blocks > 1 else each[0]
+
     return found.withColumn(
         found_col,
         F.struct(
             parts[0]["n_words"].alias("n_words"),
-            all_spans.alias("spans"),
+            spans("starts", "ends").alias("spans"),
+            spans("first_bytes", "end_bytes").alias("places"),
             F.array_sort(F.array_distinct(F.concat(*[p["items"] for p in parts]))).alias("items"),
         ),
     ).drop(*names)
 
 
-def _cut_words(text: str | None, spans) -> str | None:
-    if text is None or not len(spans):
-        return text
-    raw = text.encode()
-    words = [m.span() for m in _WORD.finditer(raw.translate(_LETTERS))]
-    kept, end = [], 0
-    for span in spans:
-        kept.append(raw[end : words[span["start"]][0]])
-        end = words[span["end"] - 1][1]
-    return b"".join([*kept, raw[end:]]).decode()
-
-
-def without_words(text: Column, spans: Column) -> Column:
-    """The text without the characters from each span's first word to its last."""
-
-    @F.pandas_udf("string")
-    def cut(texts: pd.Series, found: pd.Series) -> pd.Series:
-        left = [_cut_words(t, s) for t, s in zip(texts, found, strict=True)]
-        return pd.Series(left, dtype=object)
-
-    return cut(text, spans)
+def without_places(text: Column, places: Column) -> Column:
+    """The text without the bytes between each place's start and end."""
+    begins = F.concat(F.array(F.lit(0)), places["end"])
+    ends = F.concat(places["start"], F.array(F.octet_length(text)))
+    raw = text.cast("binary")
+    kept = F.zip_with(begins, ends, lambda a, b: F.substring(raw, a + 1, b - a).cast("string"))
+    return F.when(F.size(places) > 0, F.array_join(kept, "")).otherwise(text)
 
 
 def contamination_digest(spark: SparkSession, data_dir: str) -> DataFrame:

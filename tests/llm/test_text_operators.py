@@ -135,7 +135,7 @@ def test_benchmark_passages_equal_looking_for_each_phrase(spark, docs, texts, bl
     items = {"a": " ".join(texts[26].split()[25:45]), "b": "E'S", "c": None, "d": texts[30]}
     table = spark.createDataFrame(list(items.items()), "item_id string, text string")
     found = decontamination.benchmark_passages(docs, table, block_bytes=block_bytes)
-    cut = decontamination.without_words(F.col("text"), F.col("found.spans"))
+    cut = decontamination.without_places(F.col("text"), F.col("found.places"))
     for row in found.withColumn("cut", cut).collect():
         own, hit, names = words[row["doc_id"]], set(), set()
         for name, text in items.items():
