@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quadrules.llm.decontamination import benchmark_passages, without_words
+from quadrules.llm.decontamination import benchmark_passages, without_places
 from quadrules.llm.encoding import default_tokenizer_file
 from quadrules.llm.near_duplicates import near_duplicate_groups
 from quadrules.llm.packing import pack_documents
@@ -46,7 +46,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Passages of benchmark items are cut out of the texts."""
     found = benchmark_passages(docs, read_table(spark, data_dir, "benchmark"), found_col=FOUND)
-    return _with_text(found, without_words(F.col("text"), F.col(FOUND)["spans"])).drop(FOUND)
+    return _with_text(found, without_places(F.col("text"), F.col(FOUND)["places"])).drop(FOUND)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
