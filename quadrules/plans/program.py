@@ -21,7 +21,9 @@ of an earlier run: a program always reads ``base + this run's groups``.
 
 from __future__ import annotations
 
+import hashlib
 import os
+import time
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -165,10 +167,20 @@ class ProgramRun:
     outputs: list[DataFrame] = field(default_factory=list)
     paths: list[str] = field(default_factory=list)
     facts: DataFrame | None = None  # the base facts as the groups read them
+    folder: str = ""  # of the group outputs
+    seconds: list[float] = field(default_factory=list)  # per group; 0 if read back
+    copied_facts: str | None = None  # the copy of the base facts, if this run made one
 
     def derived(self) -> DataFrame:
         return reduce(lambda a, b: a.unionByName(b), self.outputs)
 
+    def drop_facts(self, spark: SparkSession) -> None:
+        """Delete this run's own copy of the base facts, once no group needs it."""
+        if self.copied_facts:
+            fs, path = _fs_path(spark, self.copied_facts)
+            fs.delete(path, True)
+            self.copied_facts = self.facts = None
+
 
 def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -216,6 +228,18 @@ def facts_by_predicate(
     )
 
 
+def run_key(base: DataFrame, rules: list[Rule], predicates: set[str], *settings) -> str:
+    """A digest of what a run's output depends on: its rules and the facts they read.
+
+    One aggregation over those facts, whatever the order of their rows.
+    """
+    facts = base.where(F.col("p").isin(sorted(predicates))).agg(
+        F.count(F.lit(1)), F.sum(F.xxhash64("s", "p", "o").cast("decimal(38,0)"))
+    )
+    program = [(r.name, r.heads, sorted(r.reads), sorted(r.negates)) for r in rules]
+    return hashlib.sha256(repr((tuple(facts.first()), program, settings)).encode()).hexdigest()
+
+
 def run_program(
     spark: SparkSession,
     base: DataFrame,
@@ -232,7 +256,8 @@ def run_program(
     ``through`` stops after that many groups. ``work_path`` is the folder of this run's
     group outputs (default: a fresh folder under ``spark.checkpoint.dir``). A group whose
     folder carries the completion marker is read back instead of rerun, so calling this
-    again with the same ``work_path`` (same base and rules) resumes a stopped run: the
+    again with the same ``work_path`` resumes a stopped run. Runs over other facts or with
+    other rules have folders of their own there (see ``run_key``). On resuming, the
     group that was being written when it stopped has no marker and is rewritten with
     overwrite, which discards its partial files. ``prepare`` first lays the base facts
     out by predicate (see ``facts_by_predicate``), with the predicates ``also_read`` by the
@@ -242,20 +267,28 @@ def run_program(
     groups = groups_of(rules, grouping)
     if through is not None:
         groups = groups[:through]
-    work_path = work_path or new_work_path(spark, f"program-{grouping}")
-    run = ProgramRun(groups)
-    if prepare and groups:
-        read = set(also_read).union(*(r.reads | r.negates for r in rules))
-        base = facts_by_predicate(spark, base, os.path.join(work_path, "facts"), read)
+    read = set(also_read).union(*(r.reads | r.negates for r in rules))
+    if work_path:
+        folder = os.path.join(work_path, run_key(base, rules, read, grouping, vocab))
+    else:
+        folder = new_work_path(spark, f"program-{grouping}")
+    run = ProgramRun(groups, folder=folder)
+    paths = [os.path.join(folder, f"group={k}") for k in range(1, len(groups) + 1)]
+    if prepare and not all(is_complete(spark, path) for path in paths):
+        copy = os.path.join(folder, "facts")
+        run.copied_facts = None if path_exists(spark, copy) else copy
+        base = facts_by_predicate(spark, base, copy, read)
     run.facts = base
-    for k, group in enumerate(groups, start=1):
-        path = os.path.join(work_path, f"group={k}")
+    for group, path in zip(groups, paths, strict=True):
+        began = time.monotonic()
         if is_complete(spark, path):
             out = spark.read.schema(QUAD_SCHEMA).parquet(path).select(*QUAD_COLUMNS)
+            run.seconds.append(0.0)
         else:
             facts = facts_over(base, run.outputs)
             out = materialize(spark, group_quads(group, facts, vocab), path)
             mark_complete(spark, path)
+            run.seconds.append(time.monotonic() - began)
         run.outputs.append(out)
         run.paths.append(path)
     return run
@@ -269,7 +302,9 @@ def derive(
     vocab: Vocabulary = VOCAB,
 ) -> DataFrame:
     """All quads derived by the program (base quads not included)."""
-    return run_program(spark, base, rules, grouping, vocab).derived()
+    run = run_program(spark, base, rules, grouping, vocab)
+    run.drop_facts(spark)
+    return run.derived()
 
 
 def needed_rules(rule: Rule, rules: list[Rule]) -> list[Rule]:
@@ -312,7 +347,9 @@ def single_group(
     vocab: Vocabulary = VOCAB,
 ) -> DataFrame:
     """The output of group ``k`` (1-based), materialized once."""
-    return run_program(spark, base, rules, grouping, vocab, through=k).outputs[k - 1]
+    run = run_program(spark, base, rules, grouping, vocab, through=k)
+    run.drop_facts(spark)
+    return run.outputs[k - 1]
 
 
 def rule_report(spark: SparkSession, base: DataFrame, run: ProgramRun) -> DataFrame:

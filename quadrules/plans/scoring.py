@@ -162,6 +162,7 @@ def rule_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per rule of the stratified run: stratum, rows emitted, table size after it."""
     base = base_quads(spark, data_dir)
     run = prog.run_program(spark, base, grouping=prog.STRATA)
+    run.drop_facts(spark)
     return prog.rule_report(spark, base, run)
 
 
