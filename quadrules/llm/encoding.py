@@ -6,16 +6,23 @@ import functools
 import json
 import os
 import re
+import struct
 
 import numpy as np
 from tokenizers import Tokenizer
 
-# Pieces kept per Python worker (about 250 bytes each) before the cache starts afresh.
+# Pieces kept per Python worker (about 250 bytes each) before the cache
+# drops those that the texts at hand don't use.
 MAX_CACHED_PIECES = 400_000
 PIECES_PER_CALL = 2_000
 
 _TWO_SPACES = re.compile(r"\s\s")
 _SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
+_LATIN_WORD = re.compile("[A-Za-zÀ-ÖØ-öø-ɏ]+")
+# Byte-level BPE writes each byte as a character: itself if it is printable in Latin-1, else
+# the next one from U+0100 on.
+_UNPRINTABLE = [*range(33), *range(127, 161), 173]
+_BYTE_CHARACTERS = {b: 256 + i for i, b in enumerate(_UNPRINTABLE)}
 
 
 def default_tokenizer_file() -> str:
@@ -33,6 +40,7 @@ class TextEncoder:
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # one thread for each Spark task
         self._tokenizer = Tokenizer.from_file(path)
+        self._model = self._tokenizer.model
         with open(path, encoding="utf-8") as f:
             spec = json.load(f)
         before = spec.get("pre_tokenizer") or {}
@@ -42,6 +50,9 @@ class TextEncoder:
             and not before.get("add_prefix_space")
             and not spec.get("normalizer")
         )
+        # Added tokens of letters would be found inside words.
+        added = [t["content"].strip() for t in spec.get("added_tokens") or []]
+        self._words_to_model = not any(t.isalpha() for t in added)
         vocabulary = self._tokenizer.get_vocab()
         self._opens_piece = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         for token, number in vocabulary.items():
@@ -53,10 +64,20 @@ class TextEncoder:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, dtype="<u4").tobytes() for e in found]
 
+    def _word(self, word: str) -> bytes:
+        """The ids of a word of letters after a space, straight from the BPE model."""
+        text = (" " + word).encode().decode("latin-1").translate(_BYTE_CHARACTERS)
+        ids = [t.id for t in self._model.tokenize(text)]
+        return struct.pack(f"<{len(ids)}I", *ids)
+
     def _learn(self, pieces: set[str]) -> None:
         """Encode pieces that the cache lacks, each as it stands after a space."""
         marked = [p for p in pieces if p[-1:] in self._marks and p[-2:-1].isalpha()]
         new = (pieces.difference(marked) | {p[:-1] for p in marked}).difference(self._pieces)
+        if self._words_to_model:
+            words = list(filter(_LATIN_WORD.fullmatch, new))
+            self._pieces.update(zip(words, map(self._word, words), strict=True))
+            new.difference_update(words)
         plain = [p for p in new if p and " " not in p and not p[-1].isspace()]
         for i in range(0, len(plain), PIECES_PER_CALL):
             block = plain[i : i + PIECES_PER_CALL]
@@ -81,9 +102,11 @@ class TextEncoder:
             else t.split(" ")
             for t in texts
         ]
+        needed = set().union(*(c[1:] for c in cut))
         if len(self._pieces) > MAX_CACHED_PIECES:
-            self._pieces.clear()
-        self._learn(set().union(*(c[1:] for c in cut)).difference(self._pieces))
+            # What these texts share with earlier ones is likely to come again.
+            self._pieces = {p: self._pieces[p] for p in needed.intersection(self._pieces)}
+        self._learn(needed.difference(self._pieces))
         first = self._whole([c[0] for c in cut])
         ids_of = self._pieces.__getitem__
         return [a + b"".join(map(ids_of, c[1:])) for a, c in zip(first, cut, strict=True)]
