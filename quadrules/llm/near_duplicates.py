@@ -6,6 +6,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,9 +21,12 @@ TREE_HASHES = 8
 HASHES = TREES * TREE_HASHES
 # Documents are compared if they agree on so many first hashes in the order of some tree,
 REGION_HASHES = 4
-# and with so many neighbours on either side. In regions of more documents, these are the
-# ones with the longest common prefix: the depth adapts to the region.
+# first with so many neighbours on either side. In regions of more documents, these are the
+# ones with the longest common prefix; the rest is compared in blocks.
 NEIGHBOURS = 24
+# Documents and shingles on each side of a block, about.
+BLOCK_DOCUMENTS = 512
+BLOCK_SHINGLES = 500_000
 # Standard deviations that an estimate may lie below the threshold.
 SLACK = 4.0
 WORDS_PER_STEP = 200_000
@@ -134,6 +138,103 @@ def _sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
+def _common(owners: np.ndarray, values: np.ndarray, n: int, n_left: int) -> np.ndarray:
+    """How many values each of the first ``n_left`` of ``n`` sets shares with each other one."""
+    _, column, counts = np.unique(values, return_inverse=True, return_counts=True)
+    several = counts > 1
+    order = np.argsort(column, kind="stable")
+    order = order[several[column[order]]]
+    owners, column = owners[order], (np.cumsum(several) - 1)[column[order]]
+    common = np.zeros((n_left, n - n_left), dtype=np.int64)
+    for start in range(0, int(several.sum()), 4096):
+        low, high = np.searchsorted(column, [start, start + 4096])
+        has = np.zeros((n, 4096), dtype=np.float32)
+        has[owners[low:high], column[low:high] - start] = 1
+        common += (has[:n_left] @ has[n_left:].T).astype(np.int64)
+    return common
+
+
+def _block_links(threshold_percent: int):
+    """Links between a block's strays and its other rows, as few as reach the same documents."""
+
+    def links(block: pa.Table) -> pa.Table:
+        block = block.sort_by([("stray", "descending")])
+        n, n_left = block.num_rows, pc.sum(block.column("stray")).as_py()
+        ids, sets = block.column("doc_id").to_numpy(), block.column("shingles")
+        sizes = pc.list_value_length(sets).to_numpy().astype(np.int64)
+        values = pc.list_flatten(sets).to_numpy()
+        common = _common(np.repeat(np.arange(n), sizes), values, n, n_left)
+        either = sizes[:n_left, None] + sizes[None, n_left:] - common
+        linked = np.zeros((n, n), dtype=bool)
+        linked[:n_left, n_left:] = 100 * common >= threshold_percent * either
+        linked |= linked.T
+        left, a, b = np.ones(n, dtype=bool), [], []
+        for start in range(n):
+            if left[start]:
+                left[start] = False
+                found = np.flatnonzero(linked[start] & left)
+                while len(found):
+                    left[found] = False
+                    a.append(np.full(len(found), ids[start]))
+                    b.append(ids[found])
+                    found = np.flatnonzero(linked[found].any(0) & left)
+        none = [np.empty(0, dtype=np.int64)]
+        return pa.table({"a": np.concatenate(a or none), "b": np.concatenate(b or none)})
+
+    return links
+
+
+def _crowded_blocks(forest: DataFrame, groups: DataFrame) -> DataFrame | None:
+    """``region, i, j, stray, doc_id``: what is left to compare in regions of many documents.
+
+    Documents of a region's largest group are linked already. The others, its strays, meet
+    every document of the region in some block. None if there are no strays.
+    """
+    crowded = kept_result(
+        forest.groupBy("region").count().filter(F.col("count") > NEIGHBOURS + 1).select("region"),
+        "crowded-regions",
+    )
+    rows = kept_result(
+        forest.join(small_or_shuffled(crowded), "region")
+        .join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+        .select("region", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component")),
+        "crowded-documents",
+    )
+    parts = rows.groupBy("region", "component").agg(
+        F.count("*").alias("n"), F.sum("n_shingles").alias("shingles")
+    )
+    totals = parts.groupBy("region").agg(
+        F.max(F.struct("n", "shingles", "component")).alias("main"),
+        F.sum("n").alias("n"),
+        F.sum("shingles").alias("shingles"),
+    )
+
+    def blocks(n, shingles):
+        return F.ceil(F.greatest(n / BLOCK_DOCUMENTS, shingles / BLOCK_SHINGLES)).cast("int")
+
+    regions = kept_result(
+        totals.filter("n > main.n").select(
+            "region",
+            F.col("main.component").alias("main"),
+            blocks(F.col("n") - F.col("main.n"), F.col("shingles") - F.col("main.shingles")).alias("rows"),
+            blocks(F.col("n"), F.col("shingles")).alias("columns"),
+        ),
+        "open-regions",
+    )
+    if regions.isEmpty():
+        return None
+    rows = rows.join(small_or_shuffled(regions), "region")
+    own, every = "cast(pmod(xxhash64(doc_id), {0}) as int)", "explode(sequence(0, {0} - 1))"
+    strays = rows.filter("component != main").selectExpr(
+        "region", f"{own.format('rows')} i", f"{every.format('columns')} j", "true stray", "doc_id"
+    )
+    return strays.union(
+        rows.selectExpr(
+            "region", f"{every.format('rows')} i", f"{own.format('columns')} j", "false stray", "doc_id"
+        )
+    )
+
+
 def near_duplicate_groups(
     docs: DataFrame,
     threshold_percent: int = 85,
@@ -147,8 +248,10 @@ def near_duplicate_groups(
 
     Equal sets form one class, so any number of copies costs one signature. Classes are
     sorted by 16 signature orders (the trees of the forest); a class's candidates are its
-    neighbours there. Candidates are confirmed on their full sets. Two documents at the
-    threshold that share a region of ordinary size are missed about once in 100,000 times.
+    neighbours there. Candidates are confirmed on their full sets. In regions with more
+    classes than neighbours, those not yet linked to the region's largest group are then
+    compared with all others, on full sets too. Two documents at the threshold are missed
+    about once in 100,000 times.
 
     A text without words has no links. Rows with a null id are kept and have no component,
     unless they equal others; rows with the same id and different texts are judged one by
@@ -175,29 +278,28 @@ def near_duplicate_groups(
     )
     tree = F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree")
     order = F.expr(f"substring(signature, tree * {4 * TREE_HASHES} + 1, {4 * TREE_HASHES})")
+    region = F.xxhash64("tree", F.substring("order", 1, 4 * REGION_HASHES)).alias("region")
     forest = (
         members.filter("signature is not null")
         .select(tree, "doc_id", "n_shingles", "signature", "sketch")
         .select("doc_id", "n_shingles", "sketch", "tree", order.alias("order"))
-        .repartitionByRange("tree", "order")
+    )
+    ordered = (
+        forest.repartitionByRange("tree", "order")
         .sortWithinPartitions("tree", "order", "sketch")
-        .select(
-            F.xxhash64("tree", F.substring("order", 1, 4 * REGION_HASHES)).alias("region"),
-            "doc_id",
-            "n_shingles",
-            "sketch",
-        )
+        .select(region, "doc_id", "n_shingles", "sketch")
     )
     pairs = kept_result(
-        forest.mapInArrow(_neighbours(threshold_percent / 100), "a long, b long").distinct(),
+        ordered.mapInArrow(_neighbours(threshold_percent / 100), "a long, b long").distinct(),
         "near-pairs",
     )
-    wanted = kept_result(pairs.select("a").union(pairs.select("b")).distinct(), "near-ids")
-    picked = small_or_shuffled(wanted.withColumnRenamed("a", "doc_id"))
-    sets = kept_result(
-        texts.join(picked, "doc_id", "left_semi").mapInArrow(_sets, "doc_id long, shingles array<long>"),
-        "near-sets",
-    )
+
+    def sets_of(ids: DataFrame) -> DataFrame:
+        picked = small_or_shuffled(kept_result(ids.distinct(), "near-ids"))
+        found = texts.join(picked, "doc_id", "left_semi")
+        return kept_result(found.mapInArrow(_sets, "doc_id long, shingles array<long>"), "near-sets")
+
+    sets = sets_of(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")))
     common = F.size(F.array_intersect("x", "y"))
     either = F.size("x") + F.size("y") - common
     links = (
@@ -206,7 +308,17 @@ def near_duplicate_groups(
         .filter(100 * common >= threshold_percent * either)
         .select("a", "b")
     )
-    groups = connected_components(links).withColumnRenamed("node", "first")
+    groups = connected_components(links)
+    blocks = _crowded_blocks(forest.select(region, "doc_id", "n_shingles"), groups)
+    if blocks is not None:
+        blocks = kept_result(blocks, "crowded-blocks")
+        more = (
+            blocks.join(sets_of(blocks.select("doc_id")), "doc_id")
+            .groupBy("region", "i", "j")
+            .applyInArrow(_block_links(threshold_percent), "a long, b long")
+        )
+        groups = connected_components(more.union(groups))
+    groups = groups.withColumnRenamed("node", "first")
     component = F.coalesce("component", "first")
     return (
         members.select("doc_id", "n_shingles", "first")

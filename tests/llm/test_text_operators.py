@@ -2,6 +2,7 @@
 
 import hashlib
 import itertools
+import random
 import re
 
 import numpy as np
@@ -94,20 +95,43 @@ def test_shards_are_even_and_gapless(docs, texts):
     assert max(sizes) - min(sizes) <= 2 * max(r["size"] for r in rows)
 
 
-def test_near_duplicates_equal_comparing_all_pairs(docs, texts):
+def groups_by_all_pairs(texts, percent=85):
+    """The number of shingles and the component of each text."""
     sets = []
     for t in texts:
         w = (t or "").encode().lower().split()
         sets.append({tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))} if w else set())
     group = list(range(len(texts)))
     for a, b in itertools.combinations(range(len(texts)), 2):
-        if sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
-            low, high = sorted((group[a], group[b]))
-            group = [low if g == high else g for g in group]
+        if group[a] != group[b] and sets[a]:
+            common = len(sets[a] & sets[b])
+            if 100 * common >= percent * (len(sets[a]) + len(sets[b]) - common):
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    return {i: (len(s), g) for i, (s, g) in enumerate(zip(sets, group, strict=True))}
+
+
+def test_near_duplicates_equal_comparing_all_pairs(docs, texts):
     rows = near_duplicates.near_duplicate_groups(docs).collect()
-    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in rows} == {
-        i: (len(s), g) for i, (s, g) in enumerate(zip(sets, group, strict=True))
-    }
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in rows} == groups_by_all_pairs(texts)
+
+
+def test_thousands_of_edited_copies_are_linked_by_their_original(spark):
+    """Copies resemble the original, but not each other; some are edited too much for a link."""
+    rng = random.Random(5)
+    original = [f"w{i}" for i in range(1000)]
+    texts = [" ".join(original)]
+    for n in range(2000):
+        copy = list(original)
+        for k in rng.sample(range(1000), 25 if n % 100 == 7 else 10):
+            copy[k] = f"edit{n}.{k}"
+        texts.append(" ".join(copy))
+    want = groups_by_all_pairs(texts)
+    assert len({g for _, g in want.values()}) == 21
+    rows = near_duplicates.near_duplicate_groups(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    ).collect()
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in rows} == want
 
 
 def test_repeated_passages_equal_looking_at_every_window(docs, texts):
