@@ -37,8 +37,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near duplicates stays."""
-    groups = near_duplicate_groups(docs)
+    """One document of each group of near duplicates stays; four fifths in common link two."""
+    groups = near_duplicate_groups(docs, threshold_percent=80)
     dropped = kept_result(groups.filter("not kept").select("doc_id").distinct(), "dropped-ids")
     return docs.join(small_or_shuffled(dropped), "doc_id", "left_anti").select(*docs.columns)
 

@@ -19,8 +19,9 @@ SHINGLE_WORDS = 5
 TREES = 16
 TREE_HASHES = 8
 HASHES = TREES * TREE_HASHES
-# Documents are compared if they agree on so many first hashes in the order of some tree,
-REGION_HASHES = 4
+# Documents are compared if they agree on some first hashes in the order of some tree: as many
+# as let this share of pairs at the threshold go unseen at most,
+UNSEEN = 2e-5
 # first with so many neighbours on either side. In regions of more documents, these are the
 # ones with the longest common prefix; the rest is compared in blocks.
 NEIGHBOURS = 24
@@ -86,6 +87,12 @@ def _sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield signed(ids, sets)
 
 
+def region_hashes(threshold: float) -> int:
+    """How many first hashes documents of a region have in common."""
+    depths = range(2, TREE_HASHES + 1)
+    return max((d for d in depths if (1 - threshold**d) ** TREES <= UNSEEN), default=1)
+
+
 def _neighbours(threshold: float):
     """Pairs of a tree's neighbours whose sketches may reach the threshold."""
     agree = threshold + (1 - threshold) / 16  # different hashes have equal half bytes by chance
@@ -278,7 +285,8 @@ def near_duplicate_groups(
     )
     tree = F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree")
     order = F.expr(f"substring(signature, tree * {4 * TREE_HASHES} + 1, {4 * TREE_HASHES})")
-    region = F.xxhash64("tree", F.substring("order", 1, 4 * REGION_HASHES)).alias("region")
+    prefix = F.substring("order", 1, 4 * region_hashes(threshold_percent / 100))
+    region = F.xxhash64("tree", prefix).alias("region")
     forest = (
         members.filter("signature is not null")
         .select(tree, "doc_id", "n_shingles", "signature", "sketch")
