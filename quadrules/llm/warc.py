@@ -8,6 +8,7 @@ import html
 import json
 import re
 import uuid
+import zlib
 from base64 import b32encode
 from collections.abc import Iterable, Iterator
 
@@ -33,6 +34,7 @@ _BREAK = re.compile(
     re.I,
 )
 _TAG = re.compile(r"<[/!?a-z][^>]*>", re.I)
+_CHUNK = re.compile(rb"[ \t]*([0-9a-f]+)[ \t]*(?:;[^\r\n]*)?\r\n", re.I)
 _CHARSET = re.compile(r"charset\s*=\s*[\"']?([\w.-]+)", re.I)
 
 
@@ -56,7 +58,49 @@ def split_response(block: bytes) -> tuple[dict[str, str], bytes]:
     return fields, payload
 
 
+def _unchunked(data: bytes) -> bytes:
+    """The joined chunks; data that doesn't start with a chunk is returned as it is."""
+    chunks, at = [], 0
+    while size := _CHUNK.match(data, at):
+        end = size.end() + int(size[1], 16)
+        chunks.append(data[size.end() : end])
+        if end == size.end():
+            break
+        at = end + 2
+    return b"".join(chunks) if chunks else data
+
+
+def _inflated(data: bytes) -> bytes:
+    """The content of gzip members, or of a deflate stream with or without a zlib header.
+
+    Of a stream that was cut off, what there is; other data is returned as it is."""
+    for window in (32 + zlib.MAX_WBITS, -zlib.MAX_WBITS):
+        found, rest = [], data
+        try:
+            while rest:
+                stream = zlib.decompressobj(window)
+                found.append(stream.decompress(rest))
+                rest = stream.unused_data
+        except zlib.error:
+            pass
+        if found:
+            return b"".join(found)
+    return data
+
+
+def content(fields: dict[str, str], payload: bytes) -> bytes:
+    """The payload without chunks, gzip and deflate, where the header fields name them."""
+    for field in ("transfer-encoding", "content-encoding"):
+        for coding in reversed(fields.get(field, "").lower().split(",")):
+            if coding.strip() == "chunked":
+                payload = _unchunked(payload)
+            elif coding.strip() in ("gzip", "x-gzip", "deflate"):
+                payload = _inflated(payload)
+    return payload
+
+
 def decoded(fields: dict[str, str], payload: bytes) -> str:
+    payload = content(fields, payload)
     named = _CHARSET.search(fields.get("content-type", ""))
     try:
         return payload.decode(named[1] if named else "utf-8", "replace")
