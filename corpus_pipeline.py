@@ -37,10 +37,19 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near duplicates stays; four fifths in common link two."""
-    groups = near_duplicate_groups(docs, threshold_percent=80)
-    dropped = kept_result(groups.filter("not kept").select("doc_id").distinct(), "dropped-ids")
-    return docs.join(small_or_shuffled(dropped), "doc_id", "left_anti").select(*docs.columns)
+    """One document of each group of near duplicates stays; four fifths in common link two.
+
+    Where ids are missing or repeated, rows are judged by numbers in the order of their ids,
+    and one of several rows with the same id and text stays.
+    """
+    columns, key = docs.columns, "doc_id"
+    if not docs.groupBy("doc_id").count().filter("count > 1 or doc_id is null").isEmpty():
+        rows = docs.dropDuplicates(["doc_id", "text"]).orderBy("doc_id", F.xxhash64("text"))
+        docs, key = kept_result(rows.withColumn(FOUND, F.monotonically_increasing_id()), "numbered"), FOUND
+    groups = near_duplicate_groups(docs, threshold_percent=80, id_col=key)
+    dropped = groups.filter("not kept").select(F.col("doc_id").alias(key)).distinct()
+    dropped = small_or_shuffled(kept_result(dropped, "dropped-ids"))
+    return docs.join(dropped, key, "left_anti").select(*columns)
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

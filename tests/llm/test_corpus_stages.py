@@ -8,3 +8,10 @@ def test_documents_with_four_fifths_in_common_are_near_duplicates(spark):
     rows = [(i, " ".join(w)) for i, w in enumerate((words, near, far))]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     assert sorted(r["doc_id"] for r in drop_near_duplicates(spark, docs, "").collect()) == [0, 2]
+
+
+def test_rows_with_the_same_id_are_judged_one_by_one(spark):
+    rows = [(1, "a text"), (2, "a text"), (2, "one of its own"), (3, "twice"), (3, "twice"), (None, "a text")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = drop_near_duplicates(spark, docs, "").collect()
+    assert sorted(r["text"] for r in found) == ["a text", "one of its own", "twice"]
