@@ -16,7 +16,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-VARIABLE = re.compile(r"\$\{([A-Za-z_][A-Za-z0-9_]*)\}")
+VARIABLE = re.compile(r"\$\{([^}]*)\}")
+
+
+def _binding(name: str) -> Column:
+    return F.col("`" + name.replace("`", "``") + "`").cast("string")
 
 
 @dataclass(frozen=True)
@@ -32,12 +36,12 @@ class Term:
     def column(self) -> Column:
         """The term's value; null if one of its variables is."""
         if self.is_variable:
-            return F.col(self.value).cast("string")
+            return _binding(self.value)
         if not self.variables():
             return F.lit(self.value)
         parts = VARIABLE.split(self.value)  # texts and names by turns
         return F.concat(
-            *[F.col(x).cast("string") if i % 2 else F.lit(x) for i, x in enumerate(parts)]
+            *[_binding(x) if i % 2 else F.lit(x) for i, x in enumerate(parts)]
         )
 
 

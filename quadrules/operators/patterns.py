@@ -40,6 +40,27 @@ class Facts:
         return rows.select(*cols)
 
 
+class ChangedFacts(Facts):
+    """Facts of which one pattern sees only those that were added last.
+
+    Patterns over ``predicates`` are numbered in the order in which a rule's body matches
+    them, and ``matched`` counts them. Number ``turn`` matches the added facts, all others
+    match everything.
+    """
+
+    def __init__(self, quads: DataFrame, added: DataFrame, predicates: set[str], turn: int):
+        super().__init__(quads)
+        self.added, self.predicates, self.turn, self.matched = added, predicates, turn, 0
+
+    def match(self, p, s="s", o="o", where=None) -> DataFrame:
+        facts = super()
+        if p in self.predicates:
+            self.matched += 1
+            if self.matched - 1 == self.turn:
+                facts = Facts(self.added)
+        return facts.match(p, s, o, where)
+
+
 def not_exists(df: DataFrame, negated: DataFrame, keys: list[str] | str) -> DataFrame:
     """Rows of ``df`` with no row in ``negated`` on the same key values (anti-join).
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..schema import QUAD_COLUMNS, VOCAB
@@ -40,9 +40,13 @@ def newest_versions(versions: DataFrame) -> DataFrame:
     return versions.groupBy(*QUAD_COLUMNS).agg(F.max("version").alias("version"))
 
 
+def is_present(version: Column) -> Column:
+    return version.bitwiseAND(F.lit(1)) == 1
+
+
 def present(versions: DataFrame) -> DataFrame:
     """The quads whose newest event added them."""
-    return versions.where(F.col("version").bitwiseAND(F.lit(1)) == 1).select(*QUAD_COLUMNS)
+    return versions.where(is_present(F.col("version"))).select(*QUAD_COLUMNS)
 
 
 def apply_changes(base: DataFrame, feed: DataFrame) -> DataFrame:

@@ -1,19 +1,14 @@
-"""Near-duplicate question labels: word shingles, MinHash LSH, exact Jaccard check.
+"""Questions whose labels are near duplicates: an exact set-similarity join.
 
 1. Shingles: labels are lower-cased and split on white space; every run of three
-   consecutive words is a shingle (a label under three words is one shingle). A
-   question with several labels uses the union of their shingles. Shingles are kept as
-   64-bit hashes.
-2. MinHash: ``bands * rows`` seeded hashes; per question the minimum of each over its
-   shingles (one aggregation, partial minimums per task).
-3. LSH: each band of ``rows`` minimums is hashed to a bucket; questions sharing a bucket
-   in any band are candidate pairs (an equi-join on (band, bucket)). With 20 bands of 5
-   rows a pair with Jaccard 0.8 becomes a candidate with probability above 0.999, one
-   with 0.5 with probability below 0.5.
-4. Verification: the shared shingles of each candidate pair are counted by joining the
-   pair with the first question's shingles and semi-joining with the second's; the exact
-   Jaccard similarity follows from the two set sizes. Only pairs at or above the
-   threshold are kept, so every reported similarity is exact.
+   consecutive words is a shingle (a label under three words is one shingle). A question
+   with several labels has the union of their shingles, kept as 64-bit hashes.
+2. Classes: questions with the same shingles form one class, of which one question stands
+   for all, so a label repeated by many questions costs one set.
+3. Rare shingles first: two sets that share four fifths of their shingles must share one of
+   the few rarest of each. Only these are joined, and only pairs whose sizes and positions
+   allow the threshold go on. Nothing above the threshold is missed.
+4. Each pair is confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -37,7 +32,7 @@ def label_shingles(quads: DataFrame) -> DataFrame:
     three = F.transform(
         F.sequence(F.lit(0), n - 3), lambda i: F.concat_ws(" ", F.slice("w", i + 1, 3))
     )
-    shingles = F.when(n < 3, F.array(F.concat_ws(" ", "w"))).otherwise(three)
+    shingles = F.when(n >= 3, three).when(n > 0, F.array(F.concat_ws(" ", "w")))
     return (
         labels.select("question", F.explode(shingles).alias("shingle"))
         .select("question", F.xxhash64("shingle").alias("sh"))
@@ -45,18 +40,6 @@ def label_shingles(quads: DataFrame) -> DataFrame:
     )
 
 
-def minhash_buckets(shingles: DataFrame, bands: int = 20, rows: int = 5) -> DataFrame:
-    """(question, band, bucket) for every LSH band of every question."""
-    k = bands * rows
-    mins = shingles.groupBy("question").agg(
-        *[F.min(F.xxhash64(F.lit(i), F.col("sh"))).alias(f"m{i}") for i in range(k)]
-    )
-    buckets = F.array(
-        *[F.xxhash64(*[F.col(f"m{b * rows + j}") for j in range(rows)]) for b in range(bands)]
-    )
-    return mins.select("question", F.posexplode(buckets).alias("band", "bucket"))
-
-
 def shingle_classes(shingles: DataFrame) -> DataFrame:
     """(question, cls): questions with the same shingle set share one class id.
 
@@ -74,79 +57,75 @@ def shingle_classes(shingles: DataFrame) -> DataFrame:
     return per_question.select("question", cls.alias("cls"))
 
 
-def _similar_sets(sh: DataFrame, threshold: float, bands: int, rows: int) -> DataFrame:
-    """Pairs ``q1 < q2`` of distinct shingle sets (ids in column ``question``) with
-    exact Jaccard at or above ``threshold``, found by MinHash LSH and verified."""
-    buckets = minhash_buckets(sh, bands, rows)
-    left = buckets.select(F.col("question").alias("q1"), "band", "bucket")
-    right = buckets.select(F.col("question").alias("q2"), "band", "bucket")
-    candidates = (
-        left.join(right, ["band", "bucket"])
-        .where(F.col("q1") < F.col("q2"))
-        .select("q1", "q2")
+def rare_first_sets(sets: DataFrame) -> DataFrame:
+    """``cls, sh``: every class's shingles as one array, those of the fewest classes first.
+
+    A set is as large as its labels are long.
+    """
+    counts = sets.groupBy("sh").agg(F.count("*").alias("n"))
+    ranked = F.array_sort(F.collect_list(F.struct("n", "sh")))
+    return sets.join(counts, "sh").groupBy("cls").agg(ranked["sh"].alias("sh"))
+
+
+def similar_sets(sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a < b`` of sets ``cls, sh`` with at least ``percent`` Jaccard similarity."""
+    n = F.size("sh")
+    rarest = n - F.ceil(n * percent / 100).cast("int") + 1
+    rows = sets.select("cls", n.alias("n"), F.posexplode(F.slice("sh", F.lit(1), rarest)).alias("at", "sh"))
+    a, b = rows.alias("a"), rows.alias("b")
+    # After a first shared shingle, at most the rest of the shorter remainder is shared too.
+    most = F.least(F.expr("a.n - a.at"), F.expr("b.n - b.at"))
+    pairs = (
+        a.join(b, F.expr("a.sh = b.sh AND a.cls < b.cls"))
+        .where((100 + percent) * most >= percent * F.expr("a.n + b.n"))
+        .select(F.col("a.cls").alias("a"), F.col("b.cls").alias("b"))
         .distinct()
     )
-    sizes = sh.groupBy("question").agg(F.count(F.lit(1)).alias("n"))
-    shared = (
-        candidates.join(sh.select(F.col("question").alias("q1"), "sh"), "q1")
-        .join(sh.select(F.col("question").alias("q2"), "sh"), ["q2", "sh"], "left_semi")
-        .groupBy("q1", "q2")
-        .agg(F.count(F.lit(1)).alias("common"))
-    )
-    scored = (
-        candidates.join(shared, ["q1", "q2"], "left")
-        .join(sizes.select(F.col("question").alias("q1"), F.col("n").alias("n1")), "q1")
-        .join(sizes.select(F.col("question").alias("q2"), F.col("n").alias("n2")), "q2")
-        .select(
-            "q1",
-            "q2",
-            (
-                F.coalesce("common", F.lit(0))
-                / (F.col("n1") + F.col("n2") - F.coalesce("common", F.lit(0)))
-            ).alias("similarity"),
-        )
+    common = F.size(F.array_intersect("x", "y"))
+    either = F.size("x") + F.size("y") - common
+    return (
+        pairs.join(sets.select(F.col("cls").alias("a"), F.col("sh").alias("x")), "a")
+        .join(sets.select(F.col("cls").alias("b"), F.col("sh").alias("y")), "b")
+        .where(100 * common >= percent * either)
+        .select("a", "b", (common / either).alias("similarity"))
     )
-    return scored.where(F.col("similarity") >= threshold)
 
 
-def near_duplicate_pairs(
-    quads: DataFrame, threshold: float = 0.8, bands: int = 20, rows: int = 5
-) -> DataFrame:
-    """Pairs ``q1 < q2`` of questions with Jaccard similarity of label shingles at or
-    above ``threshold``, with the exact similarity.
+def near_duplicate_pairs(quads: DataFrame, percent: int = 80) -> DataFrame:
+    """All pairs ``q1 < q2`` of questions whose label shingles have a Jaccard similarity of
+    ``percent`` or more, with the exact similarity.
 
-    Questions with identical shingle sets are collapsed into classes first, so LSH and
-    verification run once per distinct set: a label repeated by many questions costs
-    one set, not one candidate pair per question pair. Question pairs are then expanded
-    from class pairs (similarity of the sets) and from pairs inside a class
-    (similarity 1); that expansion is exactly the size of the output.
+    Pairs of questions are expanded from pairs of classes and from pairs inside a class
+    (similarity 1); that is exactly the size of the output.
     """
-    # Shingles feed three branches below; written once so the quads are scanned once.
     spark = quads.sparkSession
-    sh = prog.materialize_frame(
-        spark, label_shingles(quads), new_work_path(spark, "label-shingles")
-    )
-    classes = shingle_classes(sh)
-    class_sets = (
-        sh.join(classes, "question")
-        .select(F.col("cls").alias("question"), "sh")
-        .distinct()
-    )
-    set_pairs = _similar_sets(class_sets, threshold, bands, rows)
-    a = classes.select(F.col("cls").alias("q1"), F.col("question").alias("a"))
-    b = classes.select(F.col("cls").alias("q2"), F.col("question").alias("b"))
-    across = set_pairs.join(a, "q1").join(b, "q2").select(
-        F.least("a", "b").alias("q1"), F.greatest("a", "b").alias("q2"), "similarity"
+    sh = prog.materialize_frame(spark, label_shingles(quads), new_work_path(spark, "label-shingles"))
+    classes = prog.materialize_frame(spark, shingle_classes(sh), new_work_path(spark, "label-classes"))
+    first = classes.groupBy("cls").agg(F.min("question").alias("question"))
+    sets = prog.materialize_frame(
+        spark, rare_first_sets(sh.join(first, "question").select("cls", "sh")), new_work_path(spark, "label-sets")
     )
-    within = (
-        classes.select("cls", F.col("question").alias("q1"))
-        .join(classes.select("cls", F.col("question").alias("q2")), "cls")
-        .where(F.col("q1") < F.col("q2"))
-        .select("q1", "q2", F.lit(1.0).alias("similarity"))
-    )
-    return across.unionByName(within).where(F.col("similarity") >= threshold)
+    a = classes.select(F.col("cls").alias("a"), F.col("question").alias("q1"))
+    b = classes.select(F.col("cls").alias("b"), F.col("question").alias("q2"))
+    across = similar_sets(sets, percent).join(a, "a").join(b, "b")
+    within = a.join(b, F.expr("a = b AND q1 < q2")).withColumn("similarity", F.lit(1.0))
+    return across.select(
+        F.least("q1", "q2").alias("q1"), F.greatest("q1", "q2").alias("q2"), "similarity"
+    ).unionByName(within.select("q1", "q2", "similarity"))
 
 
 def near_duplicate_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of questions whose label texts are near duplicates (Jaccard >= 0.8)."""
     return near_duplicate_pairs(read_quads(spark, table_path(data_dir, "quads")))
+
+
+# Reference SQL (DuckDB) over the view ``quads``: compares all pairs that share a shingle.
+NEAR_DUPLICATE_LABELS_SQL = rf"""
+WITH w AS (SELECT s, list_filter(regexp_split_to_array(lower(o), '[ \t\n\v\f\r]+'), lambda x: x <> '') AS w
+           FROM quads WHERE p = '{VOCAB.label}' AND o IS NOT NULL),
+sh AS (SELECT DISTINCT s AS q, unnest(CASE WHEN len(w) = 0 THEN [] WHEN len(w) < 3 THEN [w]
+         ELSE list_transform(range(1, len(w) - 1), lambda i: w[i:i + 2]) END) AS sh FROM w),
+n AS (SELECT q, count(*) AS n FROM sh GROUP BY q),
+c AS (SELECT a.q AS q1, b.q AS q2, count(*) AS c FROM sh a JOIN sh b ON a.sh = b.sh AND a.q < b.q GROUP BY ALL)
+SELECT q1, q2, c / (x.n + y.n - c) AS similarity
+FROM c JOIN n x ON x.q = q1 JOIN n y ON y.q = q2 WHERE 5 * c >= 4 * (x.n + y.n - c)"""

@@ -5,8 +5,10 @@ a group reads the base quads plus the output of all earlier groups, never the ou
 its own group, so the result does not depend on the order of rules within a group.
 
 * ``strata`` groups rules by the dependency graph: a rule's stratum is one more than
-  the highest stratum of any rule deriving a predicate it reads or negates. No rule
-  depends on itself, so one pass over the strata is the fixpoint.
+  the highest stratum of any rule deriving a predicate it reads or negates. Rules that
+  read their own output, directly or through each other, are repeated until they add
+  nothing (see ``closure``); all others run once.
+* ``single`` runs the rules one by one in the order of their strata, to time each.
 * ``layers`` groups rules as the program was declared (``Rule.layer``); there rule 12
   runs next to rule 11 and misses its stronglyWrong quads.
 
@@ -31,42 +33,64 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.construct import construct
-from ..operators.patterns import Facts
+from ..operators.patterns import ChangedFacts, Facts
 from ..schema import QUAD_COLUMNS, QUAD_SCHEMA, VOCAB, Vocabulary
 from ..session import new_work_path
-from .rules import FAMILIES, RULES, Rule, counted_answers
+from .rules import ANY, FAMILIES, RULES, Rule, counted_answers
 
 STRATA = "strata"
 LAYERS = "layers"
+SINGLE = "single"
 
 
-def compute_strata(rules: list[Rule]) -> dict[str, int]:
-    """Stratum of every rule from what it reads and negates."""
-    producers: dict[str, list[Rule]] = {}
-    for r in rules:
-        for p in r.derives:
-            producers.setdefault(p, []).append(r)
-    memo: dict[str, int] = {}
-
-    def stratum(r: Rule, path: tuple[str, ...]) -> int:
-        if r.name in memo:
-            return memo[r.name]
-        if r.name in path:
-            raise ValueError(f"rules depend on themselves: {' -> '.join(path + (r.name,))}")
-        deps = [d for p in (r.reads | r.negates) for d in producers.get(p, [])]
-        level = 1 + max((stratum(d, path + (r.name,)) for d in deps), default=0)
-        memo[r.name] = level
-        return level
+def needed(rules: list[Rule]) -> dict[str, set[str]]:
+    """For every rule, the rules it depends on, directly or through others.
+
+    A rule that is in its own set is recursive.
+    """
 
+    def meet(predicates: frozenset[str], derived: frozenset[str]) -> bool:
+        return bool(predicates & derived or predicates and ANY in derived or derived and ANY in predicates)
+
+    found = {r.name: {d.name for d in rules if meet(r.reads | r.negates, d.derives)} for r in rules}
+    while True:
+        more = {n: deps.union(*(found[d] for d in deps)) for n, deps in found.items()}
+        if more == found:
+            break
+        found = more
     for r in rules:
-        stratum(r, ())
-    return memo
+        own = [d.name for d in rules if meet(r.negates, d.derives) and r.name in found[d.name] | {d.name}]
+        if own:
+            raise ValueError(f"{r.name} negates or counts what depends on its own output: {own}")
+    return found
+
+
+def compute_strata(rules: list[Rule]) -> dict[str, int]:
+    """Stratum of every rule from what it reads and negates.
+
+    Rules that read each other's output share a stratum. Raises ``ValueError`` if a rule
+    negates or counts what depends on its own output, as no order suits such a rule.
+    """
+    deps = needed(rules)
+    level: dict[str, int] = {}
+    for name in sorted(deps, key=lambda n: len(deps[n] | {n})):
+        below = [d for d in deps[name] if name not in deps[d]]
+        level[name] = 1 + max((level[d] for d in below), default=0)
+    return level
 
 
 def groups_of(rules: list[Rule], grouping: str = STRATA) -> list[list[Rule]]:
-    """Rules split into the groups that run one after another."""
-    if grouping == STRATA:
-        level = compute_strata(rules)
+    """Rules split into the groups that run one after another.
+
+    Recursive rules of a stratum form a group of their own. ``SINGLE`` is the order of the
+    strata with a group for every rule that is not recursive.
+    """
+    if grouping in (STRATA, SINGLE):
+        deps = needed(rules)
+        level = {
+            n: (k, n in deps[n], n if grouping == SINGLE and n not in deps[n] else "")
+            for n, k in compute_strata(rules).items()
+        }
     elif grouping == LAYERS:
         level = {r.name: r.layer for r in rules}
     else:
@@ -77,7 +101,8 @@ def groups_of(rules: list[Rule], grouping: str = STRATA) -> list[list[Rule]]:
 
 def rule_quads(rule: Rule, facts: Facts, vocab: Vocabulary = VOCAB) -> DataFrame:
     """The quads one rule derives from ``facts``."""
-    return construct(rule.bindings(facts, vocab), list(rule.heads))
+    quads = construct(rule.bindings(facts, vocab), list(rule.heads))
+    return quads.distinct() if rule.may_repeat() else quads
 
 
 def group_quads(rules: list[Rule], facts: Facts, vocab: Vocabulary = VOCAB) -> DataFrame:
@@ -88,7 +113,7 @@ def group_quads(rules: list[Rule], facts: Facts, vocab: Vocabulary = VOCAB) -> D
     member whose condition it meets, through one ``inline(filter(array(...)))``
     projection (see ``rules.FAMILIES`` and the result rules' shared join).
     """
-    names = {r.name: r for r in rules}
+    names = {r.name: r for r in rules if not r.may_repeat()}
     done: set[str] = set()
     parts = []
     for evaluate, members in FAMILIES.values():
@@ -123,9 +148,7 @@ def _emit(rows: DataFrame, members) -> DataFrame:
                 )
             )
     emitted = rows.select(F.inline(F.filter(F.array(*candidates), lambda c: c["keep"])))
-    return emitted.where(F.col("s").isNotNull() & F.col("o").isNotNull()).select(
-        *QUAD_COLUMNS
-    )
+    return emitted.select(*QUAD_COLUMNS).dropna()
 
 
 def _shared_result_quads(rules: list[Rule], facts: Facts, vocab: Vocabulary) -> DataFrame:
@@ -153,12 +176,67 @@ def materialize_frame(spark: SparkSession, df: DataFrame, path: str) -> DataFram
     return spark.read.schema(df.schema).parquet(path)
 
 
-def facts_over(base: DataFrame, derived: list[DataFrame]) -> Facts:
-    """The quads a group reads: base plus earlier groups (graph not needed)."""
-    parts = [base.select("s", "p", "o")] + [d.select("s", "p", "o") for d in derived]
+def columns_read(rules: list[Rule]) -> list[str]:
+    """Built-in bodies never read the graph; SQL texts may."""
+    return QUAD_COLUMNS if any(r.text for r in rules) else ["s", "p", "o"]
+
+
+def facts_over(
+    base: DataFrame, derived: list[DataFrame], columns: list[str] | None = None
+) -> Facts:
+    """The quads a group reads: base plus earlier groups."""
+    parts = [df.select(*(columns or ["s", "p", "o"])) for df in [base, *derived]]
     return Facts(reduce(lambda a, b: a.unionByName(b), parts))
 
 
+def closure(
+    spark: SparkSession, rules: list[Rule], facts: Facts, path: str, vocab: Vocabulary = VOCAB
+) -> DataFrame:
+    """What recursive rules derive, repeated until nothing new appears.
+
+    Every round is written to a folder of its own below ``path``. After the first, a rule's
+    body is evaluated once for each of its patterns over derived predicates, with that
+    pattern matching only what the last round added, so no combination of older facts is
+    tried again. (A rule given as SQL text reads all facts in every round.) A fact that is
+    there already, in whatever graph, is not derived again, so cycles end; one that several
+    rules derive in a round is emitted by the first of them in the order of their names.
+    Rules that make new terms out of their own output never end.
+    """
+    derives = set().union(*(r.derives for r in rules))
+    key, done, added = ["s", "p", "o"], [], None
+
+    def of_rule(rule: Rule, seen: DataFrame) -> list[DataFrame]:
+        if added is None:
+            return [rule_quads(rule, Facts(seen), vocab)]
+        parts: list[DataFrame] = []
+        while True:
+            changed = ChangedFacts(seen, added, derives, len(parts))
+            found = rule_quads(rule, changed, vocab)
+            if len(parts) >= changed.matched:
+                return parts or [found]
+            parts.append(found)
+
+    while True:
+        seen = facts_over(facts.quads, done, facts.quads.columns).quads
+        found = reduce(DataFrame.unionByName, [q for r in rules for q in of_rule(r, seen)])
+        old = seen if ANY in derives else seen.where(F.col("p").isin(sorted(derives)))
+        new = found.groupBy(*key).agg(F.min("g").alias("g")).join(old.select(*key), key, "left_anti")
+        added = materialize(spark, new, f"{path}/round={len(done)}")
+        if added.isEmpty():
+            return reduce(DataFrame.unionByName, [*done, added])
+        done.append(added)
+
+
+def write_group(
+    spark: SparkSession, group: list[Rule], facts: Facts, path: str,
+    grouping: str = STRATA, vocab: Vocabulary = VOCAB,
+) -> DataFrame:
+    """Evaluate a group over ``facts`` and write its quads to ``path``."""
+    if grouping != LAYERS and any(name in deps for name, deps in needed(group).items()):
+        return closure(spark, group, facts, path, vocab)
+    return materialize(spark, group_quads(group, facts, vocab), path)
+
+
 @dataclass
 class ProgramRun:
     """Output of a run: one materialized DataFrame per group, in run order."""
@@ -177,8 +255,7 @@ class ProgramRun:
     def drop_facts(self, spark: SparkSession) -> None:
         """Delete this run's own copy of the base facts, once no group needs it."""
         if self.copied_facts:
-            fs, path = _fs_path(spark, self.copied_facts)
-            fs.delete(path, True)
+            delete_folder(spark, self.copied_facts)
             self.copied_facts = self.facts = None
 
 
@@ -193,6 +270,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller itself wrote in this run."""
+    fs, hpath = _fs_path(spark, path)
+    fs.delete(hpath, True)
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether a group output folder carries its completion marker."""
     return path_exists(spark, path.rstrip("/") + "/" + DONE_MARKER)
@@ -210,7 +293,7 @@ DONE_MARKER = "_GROUP_COMPLETE"
 def facts_by_predicate(
     spark: SparkSession, base: DataFrame, path: str, predicates: set[str]
 ) -> DataFrame:
-    """The base facts ``(s, p, o)`` of some predicates written once, partitioned by predicate.
+    """The base facts of some predicates written once, partitioned by predicate.
 
     Every triple pattern of every rule filters on one constant predicate; on this layout
     the filter becomes partition pruning, so a pattern reads only its predicate's files
@@ -220,12 +303,10 @@ def facts_by_predicate(
     (marker present) is reused.
     """
     if not is_complete(spark, path):
-        wanted = base.select("s", "p", "o").where(F.col("p").isin(sorted(predicates)))
+        wanted = base if ANY in predicates else base.where(F.col("p").isin(sorted(predicates)))
         wanted.hint("rebalance", "p").write.mode("overwrite").partitionBy("p").parquet(path)
         mark_complete(spark, path)
-    return spark.read.schema("s string, o string, p string").parquet(path).select(
-        "s", "p", "o"
-    )
+    return spark.read.schema(base.schema).parquet(path).select(*base.columns)
 
 
 def run_key(base: DataFrame, rules: list[Rule], predicates: set[str], *settings) -> str:
@@ -233,10 +314,11 @@ def run_key(base: DataFrame, rules: list[Rule], predicates: set[str], *settings)
 
     One aggregation over those facts, whatever the order of their rows.
     """
-    facts = base.where(F.col("p").isin(sorted(predicates))).agg(
-        F.count(F.lit(1)), F.sum(F.xxhash64("s", "p", "o").cast("decimal(38,0)"))
+    wanted = base if ANY in predicates else base.where(F.col("p").isin(sorted(predicates)))
+    facts = wanted.agg(
+        F.count(F.lit(1)), F.sum(F.xxhash64(*columns_read(rules)).cast("decimal(38,0)"))
     )
-    program = [(r.name, r.heads, sorted(r.reads), sorted(r.negates)) for r in rules]
+    program = [(r.name, r.heads, sorted(r.reads), sorted(r.negates), r.text) for r in rules]
     return hashlib.sha256(repr((tuple(facts.first()), program, settings)).encode()).hexdigest()
 
 
@@ -268,6 +350,7 @@ def run_program(
     if through is not None:
         groups = groups[:through]
     read = set(also_read).union(*(r.reads | r.negates for r in rules))
+    columns = columns_read(rules)
     if work_path:
         folder = os.path.join(work_path, run_key(base, rules, read, grouping, vocab))
     else:
@@ -277,7 +360,7 @@ def run_program(
     if prepare and not all(is_complete(spark, path) for path in paths):
         copy = os.path.join(folder, "facts")
         run.copied_facts = None if path_exists(spark, copy) else copy
-        base = facts_by_predicate(spark, base, copy, read)
+        base = facts_by_predicate(spark, base.select(*columns), copy, read)
     run.facts = base
     for group, path in zip(groups, paths, strict=True):
         began = time.monotonic()
@@ -285,8 +368,8 @@ def run_program(
             out = spark.read.schema(QUAD_SCHEMA).parquet(path).select(*QUAD_COLUMNS)
             run.seconds.append(0.0)
         else:
-            facts = facts_over(base, run.outputs)
-            out = materialize(spark, group_quads(group, facts, vocab), path)
+            facts = facts_over(base, run.outputs, columns)
+            out = write_group(spark, group, facts, path, grouping, vocab)
             mark_complete(spark, path)
             run.seconds.append(time.monotonic() - began)
         run.outputs.append(out)
@@ -300,9 +383,10 @@ def derive(
     rules: list[Rule] | None = None,
     grouping: str = STRATA,
     vocab: Vocabulary = VOCAB,
+    prepare: bool = True,
 ) -> DataFrame:
     """All quads derived by the program (base quads not included)."""
-    run = run_program(spark, base, rules, grouping, vocab)
+    run = run_program(spark, base, rules, grouping, vocab, prepare=prepare)
     run.drop_facts(spark)
     return run.derived()
 
@@ -352,6 +436,17 @@ def single_group(
     return run.outputs[k - 1]
 
 
+def rule_timings(spark: SparkSession, run: ProgramRun) -> DataFrame:
+    """``rule, rows, seconds`` of a run with a group for every rule (``SINGLE``)."""
+    names = [(group[0].name, seconds) for group, seconds in zip(run.groups, run.seconds, strict=True)]
+    rows = run.derived().groupBy(F.col("g").alias("rule")).agg(F.count("*").alias("rows"))
+    return (
+        spark.createDataFrame(names, "rule string, seconds double")
+        .join(rows, "rule", "left")
+        .select("rule", F.coalesce("rows", F.lit(0)).cast("long").alias("rows"), "seconds")
+    )
+
+
 def rule_report(spark: SparkSession, base: DataFrame, run: ProgramRun) -> DataFrame:
     """Per rule: its group, rows emitted, and table size after its group.
 

@@ -31,20 +31,34 @@ from ..schema import VOCAB, Vocabulary
 
 Body = Callable[[Facts, Vocabulary], DataFrame]
 
+# Among the predicates of a rule: it may read, or derive, any predicate.
+ANY = "*"
+
 
 @dataclass(frozen=True)
 class Rule:
-    """A named rule: body -> binding columns ``bound`` -> quads by ``heads``."""
+    """A named rule: body -> binding columns ``bound`` -> quads by ``heads``.
+
+    ``negates`` holds the predicates whose facts must be complete before the rule runs,
+    because it negates or counts them; ``reads`` those where more facts only add bindings.
+    """
 
     name: str
     body: Body
     bound: tuple[str, ...]
     heads: tuple[Head, ...]
-    stratum: int
-    layer: int
+    stratum: int = 0
+    layer: int = 0
     reads: frozenset[str] = field(default_factory=frozenset)
     negates: frozenset[str] = field(default_factory=frozenset)
     derives: frozenset[str] = field(default_factory=frozenset)
+    text: str | None = None  # the body's SQL text, if the rule was given as one
+    once: bool = False  # emits no quad twice
+
+    def may_repeat(self) -> bool:
+        """Whether bindings that differ can give the same quad although none may be emitted twice."""
+        every = all(set(self.bound) <= h.variables() for h in self.heads)
+        return self.once and not (every and len(set(self.heads)) == len(self.heads))
 
     def bindings(self, facts: Facts, vocab: Vocabulary = VOCAB) -> DataFrame:
         return self.body(facts, vocab)
@@ -334,7 +348,8 @@ def scoring_rules(v: Vocabulary = VOCAB) -> list[Rule]:
     def rule(name, body, bound, heads, stratum, layer, reads, negates=()):
         derives = frozenset(h.p.value for h in heads)
         return Rule(name, body, tuple(bound), heads, stratum, layer,
-                    frozenset(reads), frozenset(negates), derives)
+                    frozenset(reads), frozenset(negates), derives,
+                    once=name in ("rule9", "rule10", "rule11"))
 
     def eq(n):
         return lambda c: c == n
@@ -349,13 +364,13 @@ def scoring_rules(v: Vocabulary = VOCAB) -> list[Rule]:
     base_links = (v.corresponds, v.n_proposals)
     return [
         rule("rule1", proposals_per_question, ("question", "np"),
-             (_head("question", v.n_proposals, "${np}", "rule1"),), 1, 1, (v.proposal,)),
+             (_head("question", v.n_proposals, "${np}", "rule1"),), 1, 1, (), (v.proposal,)),
         rule("rule2", wrong_ticks_per_answer, ("answer", "nw"),
              (_head("answer", v.n_wrong, "${nw}", "rule2"),), 1, 1,
-             (v.part_of, v.wrongly)),
+             (), (v.part_of, v.wrongly)),
         rule("rule3", missed_right_ticks_per_answer, ("answer", "nm"),
              (_head("answer", v.n_missed, "${nm}", "rule3"),), 1, 1,
-             (v.corresponds, v.proposal, v.correction), (v.part_of, v.rightly)),
+             (), (v.corresponds, v.proposal, v.correction, v.part_of, v.rightly)),
         rule("rule4", zero_discordance, ans,
              (_head("answer", v.discordance, "0", "rule4"),), 2, 2,
              (v.type,), (v.n_wrong, v.n_missed)),

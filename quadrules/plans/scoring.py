@@ -166,6 +166,16 @@ def rule_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return prog.rule_report(spark, base, run)
 
 
+def rule_timings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seconds that evaluating and writing each rule of the stratified program takes.
+
+    Rules run one by one, so no rule waits for another's tasks, and none shares a join.
+    """
+    run = prog.run_program(spark, base_quads(spark, data_dir), grouping=prog.SINGLE)
+    run.drop_facts(spark)
+    return prog.rule_timings(spark, run)
+
+
 def results_of(derived: DataFrame) -> DataFrame:
     """Distinct (answer, rule, result) of the result quads of a run."""
     return (

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..plans import program as prog
-from ..plans.feed import base_versions, change_versions, newest_versions, present
+from ..plans.feed import base_versions, change_versions, is_present, newest_versions, present
+from ..schema import QUAD_COLUMNS
 
-VERSION_SCHEMA = "s string, p string, o string, g string, version long"
+# ``before`` is the quad's version before the batch that wrote the row; null if it is new.
+VERSION_SCHEMA = "s string, p string, o string, g string, version long, before long"
 LAYOUT_SCHEMA = "part int, batch long, parts int"
 START = -1  # the batch before the first one
 
@@ -37,7 +39,8 @@ class LiveQuads:
         if prog.path_exists(self.spark, f"{self.path}/layout/batch={START}/_SUCCESS"):
             return
         parts = min(MAX_PARTS, 8 + base.count() // PART_ROWS)
-        self._write(newest_versions(base_versions(base)), START, {}, parts)
+        versions = newest_versions(base_versions(base)).withColumn("before", F.lit(None).cast("long"))
+        self._write(versions, START, {}, parts)
 
     def update(self, changes: DataFrame, batch_id: int) -> None:
         """Apply feed rows. For each quad the highest sequence number of all batches decides."""
@@ -45,7 +48,17 @@ class LiveQuads:
         versions = change_versions(changes)
         touched = versions.select(self._part(parts)).distinct().collect()  # MAX_PARTS at most
         before = self._versions({r.part: written[r.part] for r in touched if r.part in written})
-        self._write(newest_versions(before.unionByName(versions)), batch_id, written, parts)
+        rows = before.withColumn("before", F.col("version")).unionByName(versions, True)
+        newest = rows.groupBy(*QUAD_COLUMNS).agg(
+            F.max("version").alias("version"), F.max("before").alias("before")
+        )
+        self._write(newest, batch_id, written, parts)
+
+    def changed_predicates(self, batch_id: int) -> set[str]:
+        """Predicates of the quads that a batch added or removed; few, as they are a vocabulary."""
+        rows = self.spark.read.schema(VERSION_SCHEMA).parquet(f"{self.path}/quads/batch={batch_id}")
+        was = F.coalesce(is_present(F.col("before")), F.lit(False))
+        return {r.p for r in rows.where(is_present(F.col("version")) != was).select("p").distinct().collect()}
 
     def quads(self) -> DataFrame:
         """The quads after the last complete batch."""

@@ -41,12 +41,19 @@ def test_near_duplicates_match_brute_force(spark, quads):
         if j >= 0.8:
             want[(a, b)] = j
     assert want
-    assert set(got) <= set(want)
-    assert len(set(got) & set(want)) >= 0.9 * len(want)
+    assert set(got) == set(want)
     for k, v in got.items():
         assert math.isclose(v, want[k], rel_tol=1e-12)
 
 
+def test_exactly_four_fifths_counts(spark, quads):
+    # Made-up labels of 11 words: nine shingles, of which one or two differ.
+    words = "a b c d e f g h i j k".split()
+    labels = {"q1": words, "q2": [*words[:-1], "x"], "q3": [*words[:-2], "y", "z"], "q4": ["", " "]}
+    got = near_duplicate_pairs(quads([(q, V.label, " ".join(w)) for q, w in labels.items()]))
+    assert {(r.q1, r.q2, r.similarity) for r in got.collect()} == {("q1", "q2", 0.8)}
+
+
 def test_repeated_label_pairs_are_all_reported(spark, quads):
     # Made-up labels: one text shared by 30 questions (a hot group), a near copy of it
     # on two more, one question whose two label rows together equal the shared text,
