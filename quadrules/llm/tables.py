@@ -49,3 +49,24 @@ MAX_BROADCAST_IDS = 4_000_000
 def small_or_shuffled(ids: DataFrame) -> DataFrame:
     """``ids`` marked for broadcasting if a count shows that they are few; else as they are."""
     return F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids
+
+
+# Rows of a key are spread over so many tasks where its values can't be broadcast.
+SPREAD = 32
+
+
+def with_values(rows: DataFrame, values: DataFrame, keys: list[str]) -> DataFrame:
+    """``rows`` with the columns of ``values``, null where it lacks their key.
+
+    ``values`` has a row for each key at most. However many rows share a key, no task gets
+    all of them: few values are broadcast, and more are copied for each piece of a key.
+    """
+    values = kept_result(values, "values")
+    if values.count() <= MAX_BROADCAST_IDS // len(values.columns):
+        return rows.join(F.broadcast(values), keys, "left")
+    piece = F.floor(F.rand(1) * SPREAD).cast("int").alias("piece of a key")
+    pieces = F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("piece of a key")
+    joined = kept_result(rows.select("*", piece), "pieces").join(
+        values.select("*", pieces), [*keys, "piece of a key"], "left"
+    )
+    return joined.drop("piece of a key")
