@@ -331,7 +331,6 @@ def run_program(
     work_path: str | None = None,
     through: int | None = None,
     prepare: bool = True,
-    also_read: frozenset[str] = frozenset(),
 ) -> ProgramRun:
     """Run the groups of a program in order, materializing each.
 
@@ -342,14 +341,13 @@ def run_program(
     other rules have folders of their own there (see ``run_key``). On resuming, the
     group that was being written when it stopped has no marker and is rewritten with
     overwrite, which discards its partial files. ``prepare`` first lays the base facts
-    out by predicate (see ``facts_by_predicate``), with the predicates ``also_read`` by the
-    caller; pass False when ``base`` already is.
+    out by predicate (see ``facts_by_predicate``); pass False when ``base`` already is.
     """
     rules = list(RULES if rules is None else rules)
     groups = groups_of(rules, grouping)
     if through is not None:
         groups = groups[:through]
-    read = set(also_read).union(*(r.reads | r.negates for r in rules))
+    read = set().union(*(r.reads | r.negates for r in rules))
     columns = columns_read(rules)
     if work_path:
         folder = os.path.join(work_path, run_key(base, rules, read, grouping, vocab))
@@ -415,10 +413,9 @@ def single_rule(
     needed = needed_rules(rule, rules)
     if not needed:
         return rule_quads(rule, facts_over(base, []), vocab)
-    before = run_program(
-        spark, base, needed, STRATA, vocab, also_read=rule.reads | rule.negates
-    )
-    return rule_quads(rule, facts_over(before.facts, before.outputs), vocab)
+    before = run_program(spark, base, needed, STRATA, vocab)
+    before.drop_facts(spark)
+    return rule_quads(rule, facts_over(base, before.outputs), vocab)
 
 
 def single_group(
