@@ -8,11 +8,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadrules.llm.components import connected_components
-from quadrules.llm.tables import kept_result, read_table, small_or_shuffled
+from quadrules.llm.tables import kept_result, read_table, small_or_shuffled, with_values
 from quadrules.llm.word_hashes import hash_runs, hash_words
 
 SHINGLE_WORDS = 5
@@ -22,12 +23,15 @@ HASHES = TREES * TREE_HASHES
 # Documents are compared if they agree on some first hashes in the order of some tree: as many
 # as let this share of pairs at the threshold go unseen at most,
 UNSEEN = 2e-5
-# first with so many neighbours on either side. In regions of more documents, these are the
-# ones with the longest common prefix; the rest is compared in blocks.
+# first with so many neighbours on either side, those with the longest common prefix. In
+# regions of more documents, the rest is compared in blocks.
 NEIGHBOURS = 24
 # Documents and shingles on each side of a block, about.
 BLOCK_DOCUMENTS = 512
 BLOCK_SHINGLES = 500_000
+# Candidates come in rounds: so many trees, and whether each document looks for one candidate
+# only. Documents that earlier rounds joined are no candidates any more.
+ROUNDS = [(2, True), (8, True), (TREES, False)]
 # Standard deviations that an estimate may lie below the threshold.
 SLACK = 4.0
 WORDS_PER_STEP = 200_000
@@ -46,6 +50,10 @@ def shingles(text: str | None) -> np.ndarray:
     return np.unique(hash_runs(words, min(SHINGLE_WORDS, max(1, len(words)))))
 
 
+def set_key(shingles: np.ndarray) -> bytes:
+    return xxhash.xxh3_128_digest(shingles.tobytes())
+
+
 def signatures(sets: list[np.ndarray]) -> np.ndarray:
     """MinHash signatures, a row of 32-bit hashes for each non-empty set."""
     starts = np.cumsum([0, *map(len, sets[:-1])])
@@ -58,7 +66,8 @@ def signatures(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def _sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    names = ["doc_id", "n_shingles", "set_key", "signature", "sketch"]
+    names = ["row", "doc_id", "n_shingles", "set_key", "signature", "sketch"]
+    rows_before = TaskContext.get().partitionId() << 33
 
     def signed(ids: list, sets: list[np.ndarray]) -> pa.RecordBatch:
         full = [i for i, s in enumerate(sets) if len(s)]
@@ -68,11 +77,14 @@ def _sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             halves = (found & 15).astype(np.uint8)
             packed = halves[:, ::2] << 4 | halves[:, 1::2]
             for i, row, sketch in zip(full, found.astype(">u4"), packed, strict=True):
-                keys[i] = xxhash.xxh3_128_digest(sets[i].tobytes())
+                keys[i] = set_key(sets[i])
                 rows[i], sketches[i] = row.tobytes(), sketch.tobytes()
         sizes = pa.array([len(s) for s in sets], pa.int64())
         binary = [pa.array(x, pa.binary()) for x in (keys, rows, sketches)]
-        return pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), sizes, *binary], names)
+        nonlocal rows_before
+        numbers = pa.array(range(rows_before, rows_before + len(ids)), pa.int64())
+        rows_before += len(ids)
+        return pa.RecordBatch.from_arrays([numbers, pa.array(ids, pa.int64()), sizes, *binary], names)
 
     for batch in batches:
         ids, sets, size = [], [], 0
@@ -93,18 +105,22 @@ def region_hashes(threshold: float) -> int:
     return max((d for d in depths if (1 - threshold**d) ** TREES <= UNSEEN), default=1)
 
 
-def _neighbours(threshold: float):
-    """Pairs of a tree's neighbours whose sketches may reach the threshold."""
+def _neighbours(threshold: float, one: bool):
+    """Pairs of a tree's neighbours in different groups whose sketches may reach the threshold.
+
+    With ``one``, only the most similar one of those that follow each document.
+    """
     agree = threshold + (1 - threshold) / 16  # different hashes have equal half bytes by chance
     least = HASHES * agree - SLACK * (HASHES * agree * (1 - agree)) ** 0.5
 
     def pairs(rows: pa.Table) -> pa.RecordBatch:
         n = rows.num_rows
-        region = rows.column("region").to_numpy()
-        ids, sizes = rows.column("doc_id").to_numpy(), rows.column("n_shingles").to_numpy()
+        region, group = rows.column("region").to_numpy(), rows.column("component").to_numpy()
+        nodes, sizes = rows.column("node").to_numpy(), rows.column("n_shingles").to_numpy()
         packed = np.frombuffer(b"".join(rows.column("sketch").to_pylist()), np.uint8)
         packed = packed.reshape(n, HASHES // 2)
         found = []
+        best, partner = np.zeros(n, dtype=np.int64), np.zeros(n, dtype=np.int64)
         left = np.arange(n - 1)
         for distance in range(1, NEIGHBOURS + 1):
             left = left[left + distance < n]
@@ -114,11 +130,16 @@ def _neighbours(threshold: float):
             right = left + distance
             low = np.minimum(sizes[left], sizes[right])
             fits = low >= threshold * np.maximum(sizes[left], sizes[right])
+            fits &= group[left] != group[right]
             a, b = left[fits], right[fits]
             differ = packed[a] ^ packed[b]
             equal = ((differ & 15) == 0).sum(1) + ((differ >> 4) == 0).sum(1)
-            near = (equal >= least) & (ids[a] != ids[b])
-            found.append(np.stack([ids[a[near]], ids[b[near]]]))
+            near = equal >= (np.maximum(least, best[a] + 1) if one else least)
+            best[a[near]], partner[a[near]] = equal[near], b[near]
+            if not one:
+                found.append(np.stack([nodes[a[near]], nodes[b[near]]]))
+        if one:
+            found.append(np.stack([nodes[best > 0], nodes[partner[best > 0]]]))
         both = np.concatenate(found, axis=1) if found else np.empty((2, 0), dtype=np.int64)
         return pa.RecordBatch.from_arrays([pa.array(both.min(0)), pa.array(both.max(0))], ["a", "b"])
 
@@ -138,11 +159,10 @@ def _neighbours(threshold: float):
 def _sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for i in range(0, batch.num_rows, 500):
-            part = batch.slice(i, 500)
-            sets = [shingles(t.as_py()).view(np.int64) for t in part.column(1)]
-            yield pa.RecordBatch.from_arrays(
-                [part.column(0), pa.array(sets, pa.list_(pa.int64()))], ["doc_id", "shingles"]
-            )
+            sets = [shingles(t.as_py()) for t in batch.column(0).slice(i, 500)]
+            keys = pa.array(map(set_key, sets), pa.binary())
+            values = pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([keys, values], ["set_key", "shingles"])
 
 
 def _common(owners: np.ndarray, values: np.ndarray, n: int, n_left: int) -> np.ndarray:
@@ -167,7 +187,7 @@ def _block_links(threshold_percent: int):
     def links(block: pa.Table) -> pa.Table:
         block = block.sort_by([("stray", "descending")])
         n, n_left = block.num_rows, pc.sum(block.column("stray")).as_py()
-        ids, sets = block.column("doc_id").to_numpy(), block.column("shingles")
+        ids, sets = block.column("node").to_numpy(), block.column("shingles")
         sizes = pc.list_value_length(sets).to_numpy().astype(np.int64)
         values = pc.list_flatten(sets).to_numpy()
         common = _common(np.repeat(np.arange(n), sizes), values, n, n_left)
@@ -191,24 +211,17 @@ def _block_links(threshold_percent: int):
     return links
 
 
-def _crowded_blocks(forest: DataFrame, groups: DataFrame) -> DataFrame | None:
-    """``region, i, j, stray, doc_id``: what is left to compare in regions of many documents.
+def _crowded_blocks(forest: DataFrame) -> DataFrame | None:
+    """``region, i, j, stray, node``: what is left to compare in regions of many documents.
 
     Documents of a region's largest group are linked already. The others, its strays, meet
     every document of the region in some block. None if there are no strays.
     """
-    crowded = kept_result(
-        forest.groupBy("region").count().filter(F.col("count") > NEIGHBOURS + 1).select("region"),
-        "crowded-regions",
-    )
-    rows = kept_result(
-        forest.join(small_or_shuffled(crowded), "region")
-        .join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-        .select("region", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component")),
-        "crowded-documents",
-    )
-    parts = rows.groupBy("region", "component").agg(
-        F.count("*").alias("n"), F.sum("n_shingles").alias("shingles")
+    parts = kept_result(
+        forest.groupBy("region", "component").agg(
+            F.count("*").alias("n"), F.sum("n_shingles").alias("shingles")
+        ),
+        "region-groups",
     )
     totals = parts.groupBy("region").agg(
         F.max(F.struct("n", "shingles", "component")).alias("main"),
@@ -220,7 +233,7 @@ def _crowded_blocks(forest: DataFrame, groups: DataFrame) -> DataFrame | None:
         return F.ceil(F.greatest(n / BLOCK_DOCUMENTS, shingles / BLOCK_SHINGLES)).cast("int")
 
     regions = kept_result(
-        totals.filter("n > main.n").select(
+        totals.filter((F.col("n") > NEIGHBOURS + 1) & (F.col("n") > F.col("main.n"))).select(
             "region",
             F.col("main.component").alias("main"),
             blocks(F.col("n") - F.col("main.n"), F.col("shingles") - F.col("main.shingles")).alias("rows"),
@@ -230,14 +243,14 @@ def _crowded_blocks(forest: DataFrame, groups: DataFrame) -> DataFrame | None:
     )
     if regions.isEmpty():
         return None
-    rows = rows.join(small_or_shuffled(regions), "region")
-    own, every = "cast(pmod(xxhash64(doc_id), {0}) as int)", "explode(sequence(0, {0} - 1))"
+    rows = kept_result(forest.join(small_or_shuffled(regions), "region"), "crowded-documents")
+    own, every = "cast(pmod(xxhash64(node), {0}) as int)", "explode(sequence(0, {0} - 1))"
     strays = rows.filter("component != main").selectExpr(
-        "region", f"{own.format('rows')} i", f"{every.format('columns')} j", "true stray", "doc_id"
+        "region", f"{own.format('rows')} i", f"{every.format('columns')} j", "true stray", "node"
     )
     return strays.union(
         rows.selectExpr(
-            "region", f"{every.format('rows')} i", f"{own.format('columns')} j", "false stray", "doc_id"
+            "region", f"{every.format('rows')} i", f"{own.format('columns')} j", "false stray", "node"
         )
     )
 
@@ -255,10 +268,11 @@ def near_duplicate_groups(
 
     Equal sets form one class, so any number of copies costs one signature. Classes are
     sorted by 16 signature orders (the trees of the forest); a class's candidates are its
-    neighbours there. Candidates are confirmed on their full sets. In regions with more
-    classes than neighbours, those not yet linked to the region's largest group are then
-    compared with all others, on full sets too. Two documents at the threshold are missed
-    about once in 100,000 times.
+    neighbours there. Candidates are confirmed on their full sets, in rounds: first each
+    document's nearest one, later only documents of different groups. So a large group of
+    near copies costs a few candidates for each. In regions with more classes than neighbours,
+    those outside the region's largest group are then compared with all others, on full sets
+    too. Two documents at the threshold are missed about once in 100,000 times.
 
     A text without words has no links. Rows with a null id are kept and have no component,
     unless they equal others; rows with the same id and different texts are judged one by
@@ -268,75 +282,92 @@ def near_duplicate_groups(
     signed = kept_result(
         texts.mapInArrow(
             _sign,
-            "doc_id long, n_shingles long, set_key binary, signature binary, sketch binary",
+            "row long, doc_id long, n_shingles long, set_key binary, signature binary, sketch binary",
         ),
         "minhash",
     )
-    classes = signed.filter("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("first"))
-    members = kept_result(
-        signed.join(classes, "set_key", "left").select(
-            "doc_id",
-            "n_shingles",
-            F.coalesce("first", "doc_id").alias("first"),
-            F.when(F.col("first") == F.col("doc_id"), F.col("signature")).alias("signature"),
-            F.when(F.col("first") == F.col("doc_id"), F.col("sketch")).alias("sketch"),
-        ),
-        "minhash-classes",
+    # A class is known by the number of one of its rows, as ids may repeat.
+    named = F.when(F.col("doc_id").isNotNull() & F.col("set_key").isNotNull(), F.col("row"))
+    classes = signed.filter("set_key is not null").groupBy("set_key").agg(
+        F.min(named).alias("class"), F.min("doc_id").alias("first"), F.count("*").alias("n")
     )
-    tree = F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree")
+    members = with_values(
+        signed.select("row", "doc_id", "n_shingles", "set_key"),
+        classes.filter("n > 1").drop("n"),
+        ["set_key"],
+    ).select(
+        "row", "doc_id", "n_shingles", F.coalesce("class", named).alias("node"), F.coalesce("first", "doc_id").alias("first")
+    )
+    members = kept_result(members, "minhash-members")
+    copies = small_or_shuffled(kept_result(members.filter("node is null or node != row").select("row"), "copies"))
+    nodes = signed.join(copies, "row", "left_anti").withColumnRenamed("row", "node")
     order = F.expr(f"substring(signature, tree * {4 * TREE_HASHES} + 1, {4 * TREE_HASHES})")
     prefix = F.substring("order", 1, 4 * region_hashes(threshold_percent / 100))
     region = F.xxhash64("tree", prefix).alias("region")
-    forest = (
-        members.filter("signature is not null")
-        .select(tree, "doc_id", "n_shingles", "signature", "sketch")
-        .select("doc_id", "n_shingles", "sketch", "tree", order.alias("order"))
-    )
-    ordered = (
-        forest.repartitionByRange("tree", "order")
-        .sortWithinPartitions("tree", "order", "sketch")
-        .select(region, "doc_id", "n_shingles", "sketch")
-    )
-    pairs = kept_result(
-        ordered.mapInArrow(_neighbours(threshold_percent / 100), "a long, b long").distinct(),
-        "near-pairs",
-    )
 
-    def sets_of(ids: DataFrame) -> DataFrame:
-        picked = small_or_shuffled(kept_result(ids.distinct(), "near-ids"))
-        found = texts.join(picked, "doc_id", "left_semi")
-        return kept_result(found.mapInArrow(_sets, "doc_id long, shingles array<long>"), "near-sets")
-
-    sets = sets_of(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")))
-    common = F.size(F.array_intersect("x", "y"))
-    either = F.size("x") + F.size("y") - common
-    links = (
-        pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x")), "a")
-        .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y")), "b")
-        .filter(100 * common >= threshold_percent * either)
-        .select("a", "b")
-    )
-    groups = connected_components(links)
-    blocks = _crowded_blocks(forest.select(region, "doc_id", "n_shingles"), groups)
+    def forest(groups: DataFrame | None, trees: int = TREES) -> DataFrame:
+        rows, component = nodes, F.col("node")
+        if groups is not None:
+            rows, component = rows.join(small_or_shuffled(groups), "node", "left"), F.coalesce("component", "node")
+        tree = F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("tree")
+        return rows.select(
+            tree, "node", "n_shingles", "signature", "sketch", component.alias("component")
+        ).withColumn("order", order)
+
+    def sets_of(picked: DataFrame) -> DataFrame:
+        """``picked`` rows, which have a ``node``, with the node's shingles."""
+        picked = kept_result(nodes.select("node", "doc_id", "set_key").join(picked, "node"), "near-nodes")
+        found = texts.join(small_or_shuffled(picked.select("doc_id").distinct()), "doc_id", "left_semi")
+        sets = found.select("text").mapInArrow(_sets, "set_key binary, shingles array<long>")
+        return kept_result(sets.join(picked.drop("doc_id"), "set_key").drop("set_key"), "near-sets")
+
+    def confirmed(pairs: DataFrame) -> DataFrame:
+        sets = sets_of(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct())
+        common = F.size(F.array_intersect("x", "y"))
+        either = F.size("x") + F.size("y") - common
+        return (
+            pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a")
+            .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b")
+            .filter(100 * common >= threshold_percent * either)
+            .select("a", "b")
+        )
+
+    groups = None
+    for trees, one in ROUNDS:
+        ordered = (
+            forest(groups, trees)
+            .repartitionByRange("tree", "order")
+            .sortWithinPartitions("tree", "order", "sketch")
+            .select(region, "node", "n_shingles", "sketch", "component")
+        )
+        found = ordered.mapInArrow(_neighbours(threshold_percent / 100, one), "a long, b long")
+        links = confirmed(kept_result(found.distinct(), "near-pairs"))
+        if groups is not None:
+            links = links.union(groups)
+        groups = connected_components(links)
+    blocks = _crowded_blocks(forest(groups).select(region, "node", "n_shingles", "component"))
     if blocks is not None:
         blocks = kept_result(blocks, "crowded-blocks")
         more = (
-            blocks.join(sets_of(blocks.select("doc_id")), "doc_id")
+            blocks.join(sets_of(blocks.select("node").distinct()), "node")
             .groupBy("region", "i", "j")
             .applyInArrow(_block_links(threshold_percent), "a long, b long")
         )
         groups = connected_components(more.union(groups))
-    groups = groups.withColumnRenamed("node", "first")
-    component = F.coalesce("component", "first")
-    return (
-        members.select("doc_id", "n_shingles", "first")
-        .join(groups, "first", "left")
-        .select(
-            "doc_id",
-            "n_shingles",
-            component.alias("component_id"),
-            F.coalesce(F.col("doc_id") == component, F.col("doc_id").isNull()).alias("kept"),
-        )
+
+    # The least id of each component, for classes with links.
+    least = (
+        members.join(small_or_shuffled(groups), "node")
+        .groupBy("component").agg(F.min("first").alias("component_id"))
+    )
+    linked = groups.join(least, "component").select("node", "component_id")
+    component = F.coalesce("component_id", "first")
+    found = with_values(members, linked, ["node"])
+    return found.select(
+        "doc_id",
+        "n_shingles",
+        component.alias("component_id"),
+        F.coalesce(F.col("doc_id") == component, F.col("doc_id").isNull()).alias("kept"),
     )
 
 
