@@ -19,7 +19,7 @@ SEED = 42
 MAX_DISTANCE = 2
 SHINGLES_PER_STEP = 100_000
 
-# The tree that deals fingerprints to shards is grown on so many of them, or on all if they
+# The tree that deals fingerprints to shards is grown on about so many of them, or on all if they
 # are fewer. It has so many for each shard, and a shard has so many fingerprints, about.
 SAMPLE = 1 << 17
 LEAST_IN_SAMPLE = 16
@@ -186,9 +186,9 @@ def close_fingerprints(prints: DataFrame) -> DataFrame:
     A tree of vantage points, grown on a sample of bounded size, deals all fingerprints to
     shards; each shard is searched by a tree of its own. No link is missed.
     """
-    number = prints.count()
-    sample = prints.orderBy(F.xxhash64("fingerprint")).limit(SAMPLE).toPandas()["fingerprint"]
-    share = len(sample) / max(1, number)
+    share = min(1.0, SAMPLE / max(1, prints.count()))
+    chance = F.xxhash64("fingerprint").bitwiseAND(F.lit((1 << 32) - 1))
+    sample = prints.filter(chance < share * 2**32).toPandas()["fingerprint"]
     tree = grown_tree(sample.to_numpy(np.int64).view(np.uint64), max(LEAST_IN_SAMPLE, SHARD * share))
     return (
         prints.mapInArrow(_dealt(tree), "shard long, fingerprint long")
