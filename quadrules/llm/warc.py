@@ -26,15 +26,25 @@ RECORD = (
 )
 ROWS_PER_STEP = 500
 
-_HIDDEN = re.compile(r"<!--.*?-->|<(script|style|noscript|template)\b.*?</\1\s*>", re.S | re.I)
-_TITLE = re.compile(r"<title\b[^>]*>(.*?)</title\s*>", re.S | re.I)
-_LINK = re.compile(r"""<a\b[^>]*?\bhref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.I)
+# Compressed content is inflated up to so many bytes, so that a small page can't fill the memory.
+MAX_CONTENT = 256 << 20
+
+# No pattern looks past the next "<", so pages with unclosed tags take no longer than others.
+_HIDDEN = re.compile(r"<!--|<(script|style|noscript|template)\b", re.I)
+_CLOSE = {
+    name: re.compile(rf"</{name}\s*>", re.I) for name in ("script", "style", "noscript", "template", "title")
+} | {None: re.compile("-->")}
+_TITLE = re.compile(r"<title\b[^<>]*>", re.I)
+_LINK = re.compile(r"""<a\b[^<>]*?\bhref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.I)
 _BREAK = re.compile(
-    r"</?(?:p|div|br|li|ul|ol|h[1-6]|tr|table|section|article|nav|header|footer|title|pre|blockquote)\b[^>]*>",
+    r"</?(?:p|div|br|li|ul|ol|h[1-6]|tr|table|section|article|nav|header|footer|title|pre|blockquote)\b[^<>]*>",
     re.I,
 )
-_TAG = re.compile(r"<[/!?a-z][^>]*>", re.I)
+_TAG = re.compile(r"<[/!?a-z][^<>]*>", re.I)
 _CHUNK = re.compile(rb"[ \t]*([0-9a-f]+)[ \t]*(?:;[^\r\n]*)?\r\n", re.I)
+# Codecs that are no character sets of pages, though Python offers them by name.
+_NOT_CHARSETS = {"idna", "punycode", "undefined", "unicode-escape", "raw-unicode-escape", "utf-7"}
+_SURROGATE = re.compile("[\ud800-\udfff]")
 _CHARSET = re.compile(r"charset\s*=\s*[\"']?([\w.-]+)", re.I)
 
 
@@ -73,13 +83,15 @@ def _unchunked(data: bytes) -> bytes:
 def _inflated(data: bytes) -> bytes:
     """The content of gzip members, or of a deflate stream with or without a zlib header.
 
-    Of a stream that was cut off, what there is; other data is returned as it is."""
+    Of a stream that was cut off, what there is; other data is returned as it is. What lies
+    beyond ``MAX_CONTENT`` bytes is left out."""
     for window in (32 + zlib.MAX_WBITS, -zlib.MAX_WBITS):
-        found, rest = [], data
+        found, rest, room = [], data, MAX_CONTENT
         try:
-            while rest:
+            while rest and room > 0:
                 stream = zlib.decompressobj(window)
-                found.append(stream.decompress(rest))
+                found.append(stream.decompress(rest, room))
+                room -= len(found[-1])
                 rest = stream.unused_data
         except zlib.error:
             pass
@@ -100,17 +112,39 @@ def content(fields: dict[str, str], payload: bytes) -> bytes:
 
 
 def decoded(fields: dict[str, str], payload: bytes) -> str:
+    """The payload as text, in the character set that its header names, else in UTF-8.
+
+    What can't be decoded becomes U+FFFD."""
     payload = content(fields, payload)
     named = _CHARSET.search(fields.get("content-type", ""))
+    charset = named[1].lower().replace("_", "-") if named else "utf-8"
     try:
-        return payload.decode(named[1] if named else "utf-8", "replace")
-    except LookupError:
-        return payload.decode("utf-8", "replace")
+        text = payload.decode("utf-8" if charset in _NOT_CHARSETS else charset, "replace")
+    except (LookupError, ValueError):
+        text = payload.decode("utf-8", "replace")
+    return _SURROGATE.sub("\ufffd", text)
+
+
+def visible(page: str) -> str:
+    """The page without comments, scripts, styles and templates, in one pass.
+
+    What is never closed stays."""
+    parts, done, at, unclosed = [], 0, 0, set()
+    while start := _HIDDEN.search(page, at):
+        kind = start[1] and start[1].lower()
+        at = start.end()
+        end = None if kind in unclosed else _CLOSE[kind].search(page, at)
+        if end:
+            parts.append(page[done : start.start()])
+            done = at = end.end()
+        else:
+            unclosed.add(kind)
+    return " ".join([*parts, page[done:]])
 
 
 def plain_text(page: str) -> str:
     """The text a reader sees, one line for each block of the page."""
-    text = html.unescape(_TAG.sub("", _BREAK.sub("\n", _HIDDEN.sub(" ", page))))
+    text = html.unescape(_TAG.sub("", _BREAK.sub("\n", visible(page))))
     lines = (" ".join(line.split()) for line in text.split("\n"))
     return "\n".join(line for line in lines if line)
 
@@ -118,11 +152,12 @@ def plain_text(page: str) -> str:
 def _derived(row: dict) -> list[dict]:
     fields, payload = split_response(row["block"] or b"")
     page = decoded(fields, payload)
-    visible = _HIDDEN.sub(" ", page)
-    title = _TITLE.search(visible)
+    shown = visible(page)
+    title = _TITLE.search(shown)
+    title_end = title and _CLOSE["title"].search(shown, title.end())
     about = {
-        "title": html.unescape(title[1]).strip() if title else None,
-        "links": [html.unescape("".join(m)) for m in _LINK.findall(visible)],
+        "title": html.unescape(shown[title.end() : title_end.start()]).strip() if title_end else None,
+        "links": [html.unescape("".join(m)) for m in _LINK.findall(shown)],
         "headers": fields,
     }
     source = {

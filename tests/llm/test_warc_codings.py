@@ -1,4 +1,5 @@
 import gzip
+import time
 import zlib
 
 import pytest
@@ -34,3 +35,28 @@ def test_text_of_encoded_responses(spark, fields, payload):
     assert found["conversion"]["block"] == warc.plain_text(PAGE.decode())
     assert '"title": "T", "links": ["/u", "/u", "/u"]' in found["metadata"]["block"]
     assert found["conversion"]["source_payload_digest"] == warc.digest(payload)
+
+
+@pytest.mark.parametrize("charset", ["idna", "undefined", "utf-7", "unicode_escape", "no-such", "punycode", "hex", "latin-1"])
+def test_any_charset_gives_text_that_can_be_written(charset):
+    fields = {"content-type": f"text/html; charset={charset}"}
+    text = warc.decoded(fields, b"caf\xe9 +2AA- \\ud800 <p>words")
+    assert text.encode() and text.endswith("<p>words")
+
+
+@pytest.mark.parametrize("part", ["<!--", "<script>", "<script", "<a ", "<title>", "<a href='", "<p", "</", "<a href "])
+def test_unclosed_tags_take_no_longer_than_others(part):
+    began = time.monotonic()
+    found = warc._derived({"block": part.encode() * 100_000 + b" end", "record_id": "r", "target_uri": "u", "date": "d"})
+    assert time.monotonic() - began < 2 and len(found) == 2
+
+
+def test_what_is_hidden_and_what_is_not():
+    page = "a<!-- x --><b>c</b><SCRIPT>y</Script ><style>z</style>d<!-- never closed<i>e</i>"
+    assert warc.plain_text(page) == "a c d<!-- never closede"
+
+
+def test_small_pages_cannot_fill_the_memory(monkeypatch):
+    monkeypatch.setattr(warc, "MAX_CONTENT", 1000)
+    bomb = gzip.compress(bytes(10**6)) * 3
+    assert len(warc.content({"content-encoding": "gzip"}, bomb)) == 1000
