@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quadrules.llm.tables import kept_result, read_table, small_or_shuffled
+from quadrules.llm.tables import kept_result, read_table, small_or_shuffled, with_values
 from quadrules.llm.word_hashes import hash_runs, hash_words
 
 WINDOW_WORDS = 50
@@ -21,6 +21,10 @@ COVER = np.array([1, 5, 11, 24, 25, 27])
 # So a run of 50 equal words always holds an equal anchor that both documents have hashed.
 ANCHOR_WORDS = WINDOW_WORDS - PERIOD + 1
 
+# Windows are compared by two hashes, 128 bits in all: the second is taken of the words'
+# hashes after a change of their bits.
+SECOND = np.uint64(0xA5A5A5A55A5A5A5B)
+
 TEXTS_PER_STEP = 1_000
 KEY = ["doc_id", "text_id"]
 
@@ -65,9 +69,10 @@ def _extend(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for i in range(0, batch.num_rows, TEXTS_PER_STEP):
             part = batch.slice(i, TEXTS_PER_STEP)
-            starts, hashes = [], []
+            starts, hashes, checks = [], [], []
             for text, shared in zip(part.column(2), part.column(3), strict=True):
-                runs = hash_runs(hash_words(_words(text.as_py())), WINDOW_WORDS)
+                words = hash_words(_words(text.as_py()))
+                runs = hash_runs(words, WINDOW_WORDS)
                 numbers = shared.values.to_numpy()
                 at = anchor_positions(int(numbers.max()) + 1)[numbers]
                 near = np.zeros(len(runs) + 1, dtype=np.int64)
@@ -76,14 +81,16 @@ def _extend(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 here = np.flatnonzero(np.cumsum(near)[:-1] > 0)
                 starts.append(here.astype(np.int32))
                 hashes.append(runs[here].view(np.int64))
+                checks.append(hash_runs(words ^ SECOND, WINDOW_WORDS)[here].view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [
                     part.column(0),
                     part.column(1),
                     pa.array(starts, pa.list_(pa.int32())),
                     pa.array(hashes, pa.list_(pa.int64())),
+                    pa.array(checks, pa.list_(pa.int64())),
                 ],
-                [*KEY, "start", "hash"],
+                [*KEY, "start", "hash", "check"],
             )
 
 
@@ -120,14 +127,15 @@ def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _held_by_several(rows: DataFrame, key: str) -> DataFrame:
-    """Values of ``key`` in more than one document, with the least id."""
-    return (
-        rows.groupBy(key)
+def _held_by_several(rows: DataFrame, *key: str) -> DataFrame:
+    """Rows whose ``key`` more than one document has, with the least id of these."""
+    several = (
+        rows.groupBy(*key)
         .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
         .filter("first < last")
-        .select(key, "first")
+        .select(*key, "first")
     )
+    return with_values(rows, several, [*key]).filter("first is not null")
 
 
 def repeated_passages(
@@ -142,8 +150,8 @@ def repeated_passages(
     Later copies of a whole text go at once. Other texts are hashed at the positions of a
     difference cover only, a fifth of all. Anchors in several documents are then extended:
     the full windows around them are compared by hash, and the least id that holds each
-    window decides. Hashes are aggregated before they are joined, so a passage in a third
-    of all documents is no burden for one task.
+    window decides. Hashes are aggregated before they are joined, and rows of one hash are
+    joined in several tasks, so a passage in a third of all documents is no burden for one.
 
     Null and empty texts have no words. Rows with a null id keep all their words and count
     for no other; rows with equal ids are the same document. Other columns are ignored.
@@ -160,8 +168,7 @@ def repeated_passages(
     )
     long_texts = measured.filter(f"doc_id is not null and n_words >= {WINDOW_WORDS}")
     copies = kept_result(
-        long_texts.select(*KEY, "digest")
-        .join(_held_by_several(long_texts, "digest"), "digest")
+        _held_by_several(long_texts.select(*KEY, "digest"), "digest")
         .filter("doc_id > first")
         .select(*KEY)
         .distinct(),
@@ -172,7 +179,7 @@ def repeated_passages(
         *KEY, F.posexplode("anchors").alias("number", "anchor")
     )
     shared = kept_result(
-        anchors.join(_held_by_several(anchors, "anchor"), "anchor")
+        _held_by_several(anchors, "anchor")
         .groupBy(*KEY)
         .agg(F.collect_list("number").alias("numbers")),
         "passage-shared",
@@ -183,11 +190,13 @@ def repeated_passages(
         return some.join(found, KEY)
 
     windows = kept_result(
-        with_texts(shared).mapInArrow(_extend, f"{key}, start array<int>, hash array<long>"),
+        with_texts(shared).mapInArrow(
+            _extend, f"{key}, start array<int>, hash array<long>, check array<long>"
+        ),
         "passage-windows",
-    ).select(*KEY, F.inline(F.arrays_zip("start", "hash")))
+    ).select(*KEY, F.inline(F.arrays_zip("start", "hash", "check")))
     repeated = kept_result(
-        windows.join(_held_by_several(windows, "hash"), "hash")
+        _held_by_several(windows, "hash", "check")
         .filter("doc_id > first")
         .groupBy(*KEY)
         .agg(F.collect_list("start").alias("starts")),
