@@ -146,7 +146,7 @@ def safe_cutoffs(
         .groupBy("stratum", "rule", "cutoff")
         .agg(F.count("*").alias("n"), F.count_if(F.col("score") > F.col("cutoff")).alias("hits"))
     )
-    strata = counts.agg(F.greatest(F.count_distinct("stratum"), F.lit(1)).alias("strata"))
+    strata = counts.agg(F.greatest(F.count_distinct(F.struct("stratum")), F.lit(1)).alias("strata"))
     tail = binomial_tail_log(F.col("hits"), F.col("n"), false_rejections / len(RULES))
     return (
         counts.join(F.broadcast(strata))  # a single row
@@ -175,7 +175,7 @@ def judge_quality(
     measured = kept_result(
         docs.select(
             F.col(id_col).alias("doc_id"),
-            F.coalesce(F.col(stratum_col).cast("string"), F.lit("")).alias("stratum"),
+            F.col(stratum_col).cast("string").alias("stratum"),
             text_measures(F.col(text_col)).alias("m"),
         )
         .select("doc_id", "stratum", "m.words.*", "m.n_symbols", "m.n_dup_lines")
@@ -187,7 +187,11 @@ def judge_quality(
         "quality-measures",
     )
     cutoffs = safe_cutoffs(measured, labels, false_rejections, error)
-    by_stratum = cutoffs.groupBy("stratum").pivot("rule", list(RULES)).agg(F.first("cutoff"))
+    by_stratum = (
+        cutoffs.groupBy(F.col("stratum").alias("for"))
+        .pivot("rule", list(RULES))
+        .agg(F.first("cutoff"))
+    )
     passed = reduce(
         Column.__and__,
         [
@@ -195,7 +199,7 @@ def judge_quality(
             for name, (score, _) in RULES.items()
         ],
     )
-    return measured.join(by_stratum, "stratum", "left").select(
+    return measured.join(by_stratum, F.col("stratum").eqNullSafe(F.col("for")), "left").select(
         *[measured[c] for c in measured.columns],
         (~F.col("base_failed") & passed).alias("kept"),
     )
