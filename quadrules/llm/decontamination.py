@@ -16,7 +16,7 @@ from quadrules.llm.tables import read_table
 PHRASE_WORDS = 10
 SHARD_WORDS = 1_000_000
 # Benchmark text that one pass over the documents searches for.
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 8 << 20
 
 # A-Z in lower case; what is neither a digit, a letter nor beyond ASCII separates words.
 _LETTERS = bytes(
@@ -40,16 +40,25 @@ class Phrases:
 
     def __init__(self, items: list[tuple[str, str | None]]):
         self.numbers = _Numbers()
-        owners: dict[tuple[int, ...], set[str]] = {}
-        for item, text in items:
+        self._names = [item for item, _ in items]
+        windows, owners = [np.empty((0, PHRASE_WORDS), dtype=np.int32)], [np.empty(0, dtype=np.int32)]
+        for k, (_, text) in enumerate(items):
             codes = [self.numbers.setdefault(w, len(self.numbers) + 1) for w in plain_words(text)]
-            for i in range(max(1, len(codes) - PHRASE_WORDS + 1) if codes else 0):
-                owners.setdefault(tuple(codes[i : i + PHRASE_WORDS]), set()).add(item)
-        self.items = [sorted(x) for x in owners.values()]
-        self.lengths = np.array([len(p) for p in owners], dtype=np.int64)
-        self.codes = np.zeros((len(owners), PHRASE_WORDS), dtype=np.int64)
-        for row, phrase in zip(self.codes, owners, strict=True):
-            row[PHRASE_WORDS - len(phrase) :] = phrase
+            if codes:
+                padded = np.array([0] * (PHRASE_WORDS - len(codes)) + codes, dtype=np.int32)
+                windows.append(np.lib.stride_tricks.sliding_window_view(padded, PHRASE_WORDS))
+                owners.append(np.full(len(windows[-1]), k, dtype=np.int32))
+        # A row for each phrase, right-aligned, and the items of all phrases one after another.
+        self.codes, phrase = np.unique(np.concatenate(windows), axis=0, return_inverse=True)
+        phrase = phrase.reshape(-1)
+        self.lengths = np.count_nonzero(self.codes, axis=1)
+        self._owners = np.concatenate(owners)[np.argsort(phrase, kind="stable")]
+        self._ends = np.cumsum(np.bincount(phrase, minlength=len(self.codes)))
+
+    def items(self, phrase: int) -> set[str]:
+        """The items that hold a phrase."""
+        begin = self._ends[phrase - 1] if phrase else 0
+        return {self._names[k] for k in self._owners[begin : self._ends[phrase]].tolist()}
 
     def find(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Word numbers where phrases start in a shard, and the phrases' numbers.
@@ -95,7 +104,7 @@ def _search_shard(phrases: Phrases, values: list, texts: list[list[bytes]]) -> p
     items: list[set[str]] = [set() for _ in texts]
     doc = np.searchsorted(first, starts, side="right") - 1
     for d, p in np.unique(np.stack([doc, phrase], axis=1), axis=0).tolist():
-        items[d].update(phrases.items[p])
+        items[d].update(phrases.items(p))
     change = np.zeros(len(codes) + 1, dtype=np.int64)
     np.add.at(change, starts, 1)
     np.add.at(change, starts + phrases.lengths[phrase], -1)
