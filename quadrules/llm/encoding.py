@@ -13,12 +13,14 @@ from tokenizers import Tokenizer
 
 # Pieces kept per Python worker (about 250 bytes each) before the cache
 # drops those that the texts at hand don't use.
-MAX_CACHED_PIECES = 400_000
+MAX_CACHED_PIECES = 1_000_000
 PIECES_PER_CALL = 2_000
 
 _TWO_SPACES = re.compile(r"\s\s")
 _SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 _LATIN_WORD = re.compile("[A-Za-zÀ-ÖØ-öø-ɏ]+")
+# A word and up to three marks: a letter never shares a token with a mark after it.
+_MARKED_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ɏ]+)([!-/:-@\[-`{-~]{1,3})")
 # Byte-level BPE writes each byte as a character: itself if it is printable in Latin-1, else
 # the next one from U+0100 on.
 _UNPRINTABLE = [*range(33), *range(127, 161), 173]
@@ -58,7 +60,7 @@ class TextEncoder:
         for token, number in vocabulary.items():
             self._opens_piece[number] = token.startswith("Ġ")  # the byte of a space
         self._pieces: dict[str, bytes] = {}
-        self._marks = dict(zip(".,", self._whole([".", ","]), strict=True))
+        self._marks: dict[str, bytes] = {}
 
     def _whole(self, texts: list[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -72,8 +74,10 @@ class TextEncoder:
 
     def _learn(self, pieces: set[str]) -> None:
         """Encode pieces that the cache lacks, each as it stands after a space."""
-        marked = [p for p in pieces if p[-1:] in self._marks and p[-2:-1].isalpha()]
-        new = (pieces.difference(marked) | {p[:-1] for p in marked}).difference(self._pieces)
+        marked = {p: m.groups() for p in pieces if (m := _MARKED_WORD.fullmatch(p))}
+        new = (pieces.difference(marked) | {w for w, _ in marked.values()}).difference(self._pieces)
+        marks = list({m for _, m in marked.values()}.difference(self._marks))
+        self._marks.update(zip(marks, self._whole(marks), strict=True))
         if self._words_to_model:
             words = list(filter(_LATIN_WORD.fullmatch, new))
             self._pieces.update(zip(words, map(self._word, words), strict=True))
@@ -88,8 +92,8 @@ class TextEncoder:
             self._pieces.update(zip(block, ids, strict=True))
         rest = list(new.difference(plain))
         self._pieces.update(zip(rest, self._whole([" " + p for p in rest]), strict=True))
-        for p in marked:
-            self._pieces[p] = self._pieces[p[:-1]] + self._marks[p[-1]]
+        for p, (word, mark) in marked.items():
+            self._pieces[p] = self._pieces[word] + self._marks[mark]
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text, as bytes; none for a null or empty text."""
