@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quadrules.llm.tables import kept_result, read_table, small_or_shuffled, with_values
+from quadrules.llm.tables import kept_result, read_table, small_or_shuffled
 from quadrules.llm.word_hashes import hash_runs, hash_words
 
 WINDOW_WORDS = 50
@@ -21,10 +21,13 @@ COVER = np.array([1, 5, 11, 24, 25, 27])
 # So a run of 50 equal words always holds an equal anchor that both documents have hashed.
 ANCHOR_WORDS = WINDOW_WORDS - PERIOD + 1
 
-# Windows are compared by two hashes, 128 bits in all: the second is taken of the words'
+# Windows are compared by two hashes, 96 bits in all: the second is taken of the words'
 # hashes after a change of their bits.
 SECOND = np.uint64(0xA5A5A5A55A5A5A5B)
 
+# Fewer hashes than this have over one part in so many of all rows.
+MOST_FREQUENT = 10_000
+
 TEXTS_PER_STEP = 1_000
 KEY = ["doc_id", "text_id"]
 
@@ -81,14 +84,15 @@ def _extend(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 here = np.flatnonzero(np.cumsum(near)[:-1] > 0)
                 starts.append(here.astype(np.int32))
                 hashes.append(runs[here].view(np.int64))
-                checks.append(hash_runs(words ^ SECOND, WINDOW_WORDS)[here].view(np.int64))
+                second = hash_runs(words ^ SECOND, WINDOW_WORDS)[here]
+                checks.append((second >> np.uint64(32)).astype(np.uint32).view(np.int32))
             yield pa.RecordBatch.from_arrays(
                 [
                     part.column(0),
                     part.column(1),
                     pa.array(starts, pa.list_(pa.int32())),
                     pa.array(hashes, pa.list_(pa.int64())),
-                    pa.array(checks, pa.list_(pa.int64())),
+                    pa.array(checks, pa.list_(pa.int32())),
                 ],
                 [*KEY, "start", "hash", "check"],
             )
@@ -128,14 +132,24 @@ def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _held_by_several(rows: DataFrame, *key: str) -> DataFrame:
-    """Rows whose ``key`` more than one document has, with the least id of these."""
-    several = (
+    """Rows whose ``key`` more than one document has, with the least id of these.
+
+    The most frequent keys are broadcast, so no task gets all rows of one of them.
+    """
+    several = kept_result(
         rows.groupBy(*key)
-        .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+        .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("n"))
         .filter("first < last")
-        .select(*key, "first")
+        .drop("last"),
+        "passage-several",
+    )
+    total = several.agg(F.sum("n")).first()[0] or 0
+    is_frequent = F.col("n") * MOST_FREQUENT > total
+    frequent = F.broadcast(several.filter(is_frequent).drop("n"))
+    others = several.filter(~is_frequent).drop("n")
+    return rows.join(frequent, [*key]).unionByName(
+        rows.join(frequent, [*key], "left_anti").join(others, [*key])
     )
-    return with_values(rows, several, [*key]).filter("first is not null")
 
 
 def repeated_passages(
@@ -191,7 +205,7 @@ def repeated_passages(
 
     windows = kept_result(
         with_texts(shared).mapInArrow(
-            _extend, f"{key}, start array<int>, hash array<long>, check array<long>"
+            _extend, f"{key}, start array<int>, hash array<long>, check array<int>"
         ),
         "passage-windows",
     ).select(*KEY, F.inline(F.arrays_zip("start", "hash", "check")))
