@@ -113,6 +113,24 @@ def scorecard_sql(select: str) -> str:
     return scoring_program_sql(_expand_num(SCORECARD_SQL) + select)
 
 
+# Reports over the scorecard.
+ANSWERS_WITHOUT_RESULT_SQL = """
+SELECT answer, question, n_proposals, discordance FROM scorecard WHERE result IS NULL"""
+
+QUESTION_STATS_SQL = """
+SELECT question, count(*) AS n_answers, count(result) AS n_scored, avg(result) AS mean_result,
+       count(*) FILTER (WHERE strongly_wrong) AS n_strongly_wrong
+FROM scorecard WHERE question IS NOT NULL GROUP BY question"""
+
+SESSION_RESULTS_SQL = """
+, sa AS (SELECT DISTINCT g AS session, s AS answer FROM quads
+         WHERE p = 'http://www.w3.org/1999/02/22-rdf-syntax-ns#type'
+           AND o = 'urn:quiz#answer' AND starts_with(g, 'urn:quiz:session/'))
+SELECT sa.session, count(*) AS n_answers, count(sc.result) AS n_scored,
+       avg(sc.result) AS mean_result
+FROM sa LEFT JOIN scorecard sc ON sa.answer = sc.answer GROUP BY sa.session"""
+
+
 def layer_sql(rules: list[int]) -> str:
     """Union of the given rules' rows under the declared layers."""
     parts = " UNION ALL ".join(
