@@ -108,9 +108,10 @@ SCORECARD_SQL = """
 """
 
 
-def scorecard_sql(select: str) -> str:
-    """The program, then the scorecard CTE, then ``select``."""
-    return scoring_program_sql(_expand_num(SCORECARD_SQL) + select)
+def scorecard_sql(select: str, source: str = "quads") -> str:
+    """The program over ``source``, then the scorecard CTE, then ``select``."""
+    card = _expand_num(SCORECARD_SQL).replace("FROM quads", f"FROM {source}")
+    return scoring_program_sql(card + select, source=source)
 
 
 # Reports over the scorecard.
