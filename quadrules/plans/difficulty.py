@@ -7,11 +7,13 @@ unticked (a tick is any rightly or wrongly ticked row of one of its lines). Per
 
 Model: P(right) = sigmoid(ability(answer) - difficulty(question)), with a standard
 normal prior on both (so an answer with all decisions right still gets a finite
-ability). Fitting: simultaneous Newton steps on the log posterior until they settle. Every
-step is two joins and two aggregations. The join by answer comes last, so rows lie by answer
-when they are summed: a popular question costs one partial sum per task, and its join may be
-split as a shuffle follows it. Estimates are written to the work folder and read back, which
-keeps the plan short.
+ability). Fitting: simultaneous Newton steps on the log posterior until they settle.
+
+An answer to a single question has the same ability as every other one with as many right
+decisions there. Such answers are counted once, and their few abilities lie in the row of
+their question, so a step over them moves no rows between tasks. Answers to several questions
+keep rows of their own: they cost two joins and two aggregations a step. Estimates are written
+to the work folder and read back, which keeps the plan short.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from __future__ import annotations
 import os
 from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.terms import num
@@ -72,13 +74,19 @@ def response_cells(quads: DataFrame) -> DataFrame:
     )
 
 
-def _largest_change(before: tuple[DataFrame, ...], after: tuple[DataFrame, ...]) -> float:
-    changes = []
-    for old, new in zip(before, after, strict=True):
-        key, value = new.columns
-        both = new.join(old.withColumnRenamed(value, "old"), key)
-        changes.append(both.agg(F.max(F.abs(F.col(value) - F.col("old")))).first()[0] or 0.0)
-    return max(changes)
+def _misfit(right: Column, n: Column, ability: Column, difficulty: Column) -> tuple[Column, Column]:
+    """Slope and curvature of the log likelihood of ``right`` among ``n`` decisions."""
+    p = F.lit(1.0) / (F.lit(1.0) + F.exp(difficulty - ability))
+    return right - n * p, n * p * (F.lit(1.0) - p)
+
+
+def _stepped(estimate: Column, slope: Column, curvature: Column, prior_var: float) -> Column:
+    return estimate + (slope - estimate / prior_var) / (curvature + 1.0 / prior_var)
+
+
+def _total(items: Column, name: str) -> Column:
+    """The sum of a field over items that each stand for ``answers`` answers."""
+    return F.aggregate(items, F.lit(0.0), lambda total, x: total + x["answers"] * x[name])
 
 
 def fit_rasch(
@@ -93,42 +101,86 @@ def fit_rasch(
 
     Steps go on until no estimate changes by more than ``tolerance``, or for ``steps``.
     """
-    cells = prog.materialize_frame(spark, cells, os.path.join(work_path, "cells"))
-    theta = cells.select("answer").distinct().withColumn("ability", F.lit(0.0))
-    beta = cells.select("question").distinct().withColumn("difficulty", F.lit(0.0))
-    for step in count() if steps is None else range(steps):
-        rows = cells.join(beta, "question").join(theta, "answer")
-        p = F.lit(1.0) / (F.lit(1.0) + F.exp(F.col("difficulty") - F.col("ability")))
-        rows = rows.select(
-            "answer", "question", "ability", "difficulty",
-            (F.col("k") - F.col("n") * p).alias("resid"),
-            (F.col("n") * p * (F.lit(1.0) - p)).alias("info"),
+
+    def kept(rows: DataFrame, name: str) -> DataFrame:
+        return prog.materialize_frame(spark, rows, os.path.join(work_path, name))
+
+    cells = kept(cells, "cells")
+    of_answer = kept(
+        cells.groupBy("answer").agg(
+            F.count(F.lit(1)).alias("questions"),
+            *(F.min(c).alias(c) for c in ("question", "n", "k")),
+        ),
+        "answers",
+    )
+    alone = of_answer.where("questions = 1").drop("questions")
+    several = of_answer.where("questions > 1").select("answer")
+    shared = kept(cells.join(several, "answer"), "shared")
+    # At most one group for each number of decisions and right ones, so a question has few.
+    group = F.struct("n", "k", "answers", F.lit(0.0).alias("ability"))
+    groups = (
+        alone.groupBy("question", "n", "k")
+        .agg(F.count(F.lit(1)).alias("answers"))
+        .groupBy("question")
+        .agg(F.collect_list(group).alias("groups"))
+    )
+    only_shared = shared.select("question").distinct().join(groups, "question", "left_anti")
+    beta = groups.unionByName(only_shared, allowMissingColumns=True).select(
+        "question", F.lit(0.0).alias("difficulty"), F.coalesce("groups", F.array()).alias("groups")
+    )
+    theta = several.withColumn("ability", F.lit(0.0))
+    any_shared = not shared.isEmpty()
+
+    def fitted(x: Column) -> Column:
+        slope, curvature = _misfit(x["k"], x["n"], x["ability"], F.col("difficulty"))
+        return F.struct(
+            x["n"].alias("n"), x["k"].alias("k"), x["answers"].alias("answers"),
+            x["ability"].alias("before"),
+            _stepped(x["ability"], slope, curvature, prior_var).alias("ability"),
+            slope.alias("g"), curvature.alias("h"),
         )
-        new_theta = rows.groupBy("answer", "ability").agg(
-            F.sum("resid").alias("g"), F.sum("info").alias("h")
-        ).select(
-            "answer",
-            (
-                F.col("ability")
-                + (F.col("g") - F.col("ability") / prior_var) / (F.col("h") + 1.0 / prior_var)
-            ).alias("ability"),
+
+    for step in count() if steps is None else range(steps):
+        old = F.col("difficulty")
+        rows = beta.select("question", old, F.transform("groups", fitted).alias("x"))
+        g, h = _total(F.col("x"), "g"), _total(F.col("x"), "h")
+        if any_shared:
+            pairs = shared.join(beta.select("question", "difficulty"), "question").join(
+                theta.select("answer", "ability"), "answer"
+            )
+            slope, curvature = _misfit(F.col("k"), F.col("n"), F.col("ability"), old)
+            pairs = pairs.select("answer", "question", "ability", slope.alias("g"), curvature.alias("h"))
+            sums = [F.sum("g").alias("g"), F.sum("h").alias("h")]
+            new = _stepped(F.col("ability"), F.col("g"), F.col("h"), prior_var)
+            theta = kept(
+                pairs.groupBy("answer", "ability").agg(*sums).select(
+                    "answer", new.alias("ability"), F.abs(new - F.col("ability")).alias("change")
+                ),
+                f"theta={step}",
+            )
+            rows = rows.join(pairs.groupBy("question").agg(*sums), "question", "left")
+            g, h = g + F.coalesce("g", F.lit(0.0)), h + F.coalesce("h", F.lit(0.0))
+        new = _stepped(old, -g, h, prior_var)
+        changes = F.transform("x", lambda x: F.abs(x["ability"] - x["before"]))
+        groups = F.transform(
+            "x", lambda x: F.struct(*(x[c].alias(c) for c in ("n", "k", "answers", "ability")))
         )
-        new_beta = rows.groupBy("question", "difficulty").agg(
-            F.sum("resid").alias("g"), F.sum("info").alias("h")
-        ).select(
-            "question",
-            (
-                F.col("difficulty")
-                + (-F.col("g") - F.col("difficulty") / prior_var)
-                / (F.col("h") + 1.0 / prior_var)
-            ).alias("difficulty"),
+        beta = kept(
+            rows.select(
+                "question",
+                new.alias("difficulty"),
+                groups.alias("groups"),
+                F.greatest(F.abs(new - old), F.array_max(changes)).alias("change"),
+            ),
+            f"beta={step}",
         )
-        before = (theta, beta)
-        theta = prog.materialize_frame(spark, new_theta, os.path.join(work_path, f"theta={step}"))
-        beta = prog.materialize_frame(spark, new_beta, os.path.join(work_path, f"beta={step}"))
-        if steps is None and _largest_change(before, (theta, beta)) <= tolerance:
-            break
-    return theta, beta
+        if steps is None:
+            estimates = [beta, theta] if any_shared else [beta]
+            if max(e.agg(F.max("change")).first()[0] or 0.0 for e in estimates) <= tolerance:
+                break
+    abilities = beta.select("question", F.inline("groups")).select("question", "n", "k", "ability")
+    of_alone = alone.join(abilities, ["question", "n", "k"]).select("answer", "ability")
+    return of_alone.unionByName(theta.select("answer", "ability")), beta.select("question", "difficulty")
 
 
 def item_difficulty_of(spark: SparkSession, quads: DataFrame, steps: int | None = None) -> DataFrame:

@@ -121,3 +121,20 @@ def test_rasch_fit_equals_direct_computation(spark, scratch):
     order_rate = sorted(rate, key=lambda q: rate[q][0] / rate[q][1])
     order_beta = sorted(be, key=lambda q: -be[q])
     assert order_rate[0] == order_beta[0]
+
+
+def test_answers_to_one_question_cost_no_rows_in_the_steps(spark, scratch):
+    # Alike answers to one question, answers to several, and a question that only those have.
+    cells = [(f"a{i}", f"q{i % 3}", 4, i % 5) for i in range(300)]
+    cells += [(f"b{i}", q, 3, (i + j) % 4) for i in range(9) for j, q in enumerate(["q1", "q2", "only"])]
+    df = spark.createDataFrame(cells, "answer string, question string, n long, k long")
+    theta, beta = fit_rasch(spark, df, scratch, steps=5)
+    th, be = rasch_numpy(cells, 5)
+    got = {r.answer: r.ability for r in theta.collect()}
+    assert got.keys() == th.keys() and theta.count() == len(th)
+    assert all(math.isclose(got[a], th[a], rel_tol=1e-9, abs_tol=1e-12) for a in th)
+    got = {r.question: r.difficulty for r in beta.collect()}
+    assert got.keys() == be.keys()
+    assert all(math.isclose(got[q], be[q], rel_tol=1e-9, abs_tol=1e-12) for q in be)
+    assert spark.read.parquet(f"{scratch}/theta=4").count() == 9
+    assert spark.read.parquet(f"{scratch}/beta=4").count() == 4
