@@ -34,10 +34,11 @@ def newest_versions(versions: DataFrame) -> DataFrame:
     """One row per quad (null equal to null) with its highest version.
 
     A redelivered row has the version of the first delivery, so it changes nothing. The
-    buffer of the aggregation is one number, so Spark hashes and never sorts, and a quad
-    with many events costs one partial row per task.
+    buffer of the aggregation is one number, so Spark hashes and never sorts. Rows go to the
+    task of their quad's hash first: most quads have one row, so an aggregation of what a
+    task reads would hold nearly all of it in memory.
     """
-    return versions.groupBy(*QUAD_COLUMNS).agg(F.max("version").alias("version"))
+    return versions.repartition(*QUAD_COLUMNS).groupBy(*QUAD_COLUMNS).agg(F.max("version").alias("version"))
 
 
 def is_present(version: Column) -> Column:
