@@ -15,20 +15,21 @@ def fact_periods(base: DataFrame, feed: DataFrame) -> DataFrame:
     Facts of ``base`` hold from the start, with null as their beginning; null as the end
     means that the fact still holds. Of rows delivered several times, the first counts.
 
-    Both inputs are reduced before the shuffle: repeated base rows and deliveries cost one
-    row a task. One sort by fact and sequence number then serves both windows, which see one
-    row at a time and the one beside it.
+    One shuffle and one sort by fact and sequence number serve both windows, which see one row
+    at a time and the one beside it. Repeated base rows and deliveries lie side by side there
+    and change nothing, so they are not looked for before, which would hold most of what a task
+    reads in memory.
     """
     start = base.select(
         *QUAD_COLUMNS,
         F.lit(None).cast("long").alias("seq"),
         F.lit(None).cast("timestamp").alias("at"),
         F.lit(True).alias("holds"),
-    ).distinct()
-    changes = feed.groupBy(
-        *QUAD_COLUMNS, "seq", F.col("op").eqNullSafe("add").alias("holds")
-    ).agg(F.min("loaded_at").alias("at"))
-    in_order = Window.partitionBy(*QUAD_COLUMNS).orderBy(F.col("seq").asc_nulls_first())
+    )
+    changes = feed.select(
+        *QUAD_COLUMNS, "seq", F.col("loaded_at").alias("at"), F.col("op").eqNullSafe("add").alias("holds")
+    )
+    in_order = Window.partitionBy(*QUAD_COLUMNS).orderBy(F.col("seq").asc_nulls_first(), "at")
     events = start.unionByName(changes).withColumn(
         "held", F.coalesce(F.lag("holds").over(in_order), F.lit(False))
     )
