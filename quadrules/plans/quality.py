@@ -15,8 +15,12 @@ def _quads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quads_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quad table as a set: one row per distinct (s, p, o, g), null equal to null."""
-    return _quads(spark, data_dir).distinct()
+    """The quad table as a set: one row per distinct (s, p, o, g), null equal to null.
+
+    Quads go to the task of their hash before any are compared. Hardly one has a copy, so
+    comparing what a task reads first would fill its memory with nearly all of it.
+    """
+    return _quads(spark, data_dir).repartition(*QUAD_COLUMNS).distinct()
 
 
 def triples_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
