@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..plans import program as prog
-from ..plans.feed import base_versions, change_versions, is_present, newest_versions, present
+from ..plans.feed import base_versions, change_versions, is_present, present
 from ..schema import QUAD_COLUMNS
 
 # ``before`` is the quad's version before the batch that wrote the row; null if it is new.
@@ -18,6 +18,8 @@ PART_ROWS = 2_000_000
 MAX_PARTS = 4_096
 # A graph lies in so many parts at most, so a change to a large one rewrites a piece of it.
 PIECES_OF_A_GRAPH = 8
+# So many tasks at most write a part, so none has to hold a whole one.
+FILES_OF_A_PART = 8
 
 
 class LiveQuads:
@@ -39,8 +41,7 @@ class LiveQuads:
         if prog.path_exists(self.spark, f"{self.path}/layout/batch={START}/_SUCCESS"):
             return
         parts = min(MAX_PARTS, 8 + base.count() // PART_ROWS)
-        versions = newest_versions(base_versions(base)).withColumn("before", F.lit(None).cast("long"))
-        self._write(versions, START, {}, parts)
+        self._write(base_versions(base).withColumn("before", F.lit(None).cast("long")), START, {}, parts)
 
     def update(self, changes: DataFrame, batch_id: int) -> None:
         """Apply feed rows. For each quad the highest sequence number of all batches decides."""
@@ -49,10 +50,7 @@ class LiveQuads:
         touched = versions.select(self._part(parts)).distinct().collect()  # MAX_PARTS at most
         before = self._versions({r.part: written[r.part] for r in touched if r.part in written})
         rows = before.withColumn("before", F.col("version")).unionByName(versions, True)
-        newest = rows.groupBy(*QUAD_COLUMNS).agg(
-            F.max("version").alias("version"), F.max("before").alias("before")
-        )
-        self._write(newest, batch_id, written, parts)
+        self._write(rows, batch_id, written, parts)
 
     def changed_predicates(self, batch_id: int) -> set[str]:
         """Predicates of the quads that a batch added or removed; few, as they are a vocabulary."""
@@ -87,15 +85,29 @@ class LiveQuads:
         paths = [f"{self.path}/quads/batch={b}/part={k}" for k, b in written.items()]
         return self.spark.read.schema(VERSION_SCHEMA).parquet(*paths)
 
+    def _laid_out(self, versions: DataFrame, parts: int) -> DataFrame:
+        """The newest version of each quad, with its part.
+
+        One shuffle brings a quad's versions together and deals out the parts. One sort finds the
+        newest and leaves rows in the order of predicates, so that a pattern skips most row groups.
+        """
+        file = F.pmod(F.shiftright(F.xxhash64("s"), 8), F.lit(FILES_OF_A_PART)).alias("file")
+        dealt = versions.select("*", self._part(parts), file).repartition("part", "file")
+        newest_first = Window.partitionBy("part", "p", "file", "s", "o", "g").orderBy(F.desc("version"))
+        whole = newest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        return (
+            dealt.withColumn("place", F.row_number().over(newest_first))
+            .withColumn("before", F.max("before").over(whole))
+            .where("place = 1")
+            .select(*QUAD_COLUMNS, "version", "before", "part")
+        )
+
     def _write(
         self, versions: DataFrame, batch_id: int, written: dict[int, int], parts: int
     ) -> None:
         path = f"{self.path}/quads/batch={batch_id}"
-        laid_out = versions.select("*", self._part(parts)).hint("rebalance", "part")
-        # In the order of predicates, so that a pattern skips most row groups.
-        laid_out.sortWithinPartitions("part", "p").write.mode("overwrite").partitionBy(
-            "part"
-        ).parquet(path)
+        laid_out = self._laid_out(versions, parts)
+        laid_out.write.mode("overwrite").partitionBy("part").parquet(path)
         new = self.spark.read.schema(f"{VERSION_SCHEMA}, part int").parquet(path)
         written = written | {r.part: batch_id for r in new.select("part").distinct().collect()}
         # A store without quads has one row without a part.

@@ -6,9 +6,10 @@ import os
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from quadrules.plans import program as prog
-from quadrules.plans.feed import apply_changes
+from quadrules.plans.feed import apply_changes, base_versions
 from quadrules.plans.scoring import results_of
 from quadrules.plans.text import word_counts
 from quadrules.schema import FEED_SCHEMA, TEXT_LINES_SCHEMA, VOCAB as V
@@ -81,6 +82,13 @@ def test_applying_a_batch_again_changes_nothing(spark, quads, scratch, changes):
     assert bag(store.quads().collect()) == want == bag(newest([], changes[0] + changes[1]))
 
 
+def test_store_deals_its_quads_out_once(spark, quads, scratch):
+    rows = base_versions(quads([("s", "p", "1")] * 2)).withColumn("before", F.lit(None).cast("long"))
+    laid_out = LiveQuads(spark, scratch)._laid_out(rows, 8)
+    plan = laid_out._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == plan.count("Sort ") == 1 and laid_out.count() == 1
+
+
 def test_scores_follow_the_feed(spark, quads, scratch):
     base = [("q", V.proposal, "q/p1"), ("q", V.proposal, "q/p2"), ("q/p1", V.correction, "1"),
             ("q/p2", V.correction, "0"), *(("r", V.proposal, f"r/p{k}") for k in (1, 2, 3)), ("r/p1", V.correction, "1"),
