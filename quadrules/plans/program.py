@@ -161,12 +161,32 @@ def _shared_result_quads(rules: list[Rule], facts: Facts, vocab: Vocabulary) ->
     )
 
 
+# So many predicates at most have a file open in a task.
+OPEN_FILES = 16
+
+
+def write_by_predicate(quads: DataFrame, path: str) -> None:
+    """Write rows with a column ``p`` to a folder for each predicate.
+
+    Predicates are a vocabulary, so a task can keep a file open for each that it meets. Else
+    Spark would sort all rows by predicate first, and hold them for that. Of more predicates,
+    it sorts what is left.
+    """
+    conf, name = quads.sparkSession.conf, "spark.sql.maxConcurrentOutputFileWriters"
+    before = conf.get(name)
+    conf.set(name, OPEN_FILES)
+    try:
+        quads.write.mode("overwrite").partitionBy("p").parquet(path)
+    finally:
+        conf.set(name, before)
+
+
 def materialize(spark: SparkSession, quads: DataFrame, path: str) -> DataFrame:
     """Write quads once (partitioned by predicate) and read them back.
 
     Overwrite makes a retried or repeated write replace, never add to, earlier files.
     """
-    quads.select(*QUAD_COLUMNS).write.mode("overwrite").partitionBy("p").parquet(path)
+    write_by_predicate(quads.select(*QUAD_COLUMNS), path)
     return spark.read.schema(QUAD_SCHEMA).parquet(path).select(*QUAD_COLUMNS)
 
 
@@ -304,7 +324,7 @@ def facts_by_predicate(
     """
     if not is_complete(spark, path):
         wanted = base if ANY in predicates else base.where(F.col("p").isin(sorted(predicates)))
-        wanted.hint("rebalance", "p").write.mode("overwrite").partitionBy("p").parquet(path)
+        write_by_predicate(wanted.hint("rebalance", "p"), path)
         mark_complete(spark, path)
     return spark.read.schema(base.schema).parquet(path).select(*base.columns)
 
