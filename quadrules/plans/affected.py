@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..operators.patterns import exists
 from ..schema import VOCAB
 from .rules import RULES
 
@@ -13,38 +14,37 @@ SCORING_PREDICATES = sorted(set().union(*(r.reads | r.negates | r.derives for r
 
 
 def affected_answers(store: DataFrame, changes: DataFrame) -> DataFrame:
-    """Answers whose score may change with ``changes``.
+    """Answers whose score may change with ``changes`` (columns ``s, p, o``).
 
-    A change touches an answer through its subject or object: the answer itself, one of
-    its lines, its question, a proposal of its question (a correction change in the
-    bank rescores every answer to that question) or a proposal one of its lines ticked.
+    A changed fact touches the answer it is about, or the answer of the line it is about, or all
+    answers to the question it is about (a correction change in the bank rescores every answer to
+    that question) and those with a line that ticked the proposal it is about. A new answer
+    to a question touches no other answer to it.
     """
     v = VOCAB
-    touched = changes.select(F.col("s").alias("x")).unionByName(
-        changes.select(F.col("o").alias("x"))
-    ).where(F.col("x").isNotNull()).distinct()
-    link = store.where(F.col("p") == v.corresponds).select(
-        F.col("s").alias("answer"), F.col("o").alias("question")
-    )
-    lines = store.where(F.col("p") == v.part_of).select(
-        F.col("s").alias("line"), F.col("o").alias("answer")
-    )
-    ticks = store.where(F.col("p").isin(v.rightly, v.wrongly)).select(
-        F.col("s").alias("line"), F.col("o").alias("x")
+
+    def about(column: str, name: str, *predicates: str) -> DataFrame:
+        return changes.where(F.col("p").isin(*predicates)).select(F.col(column).alias(name))
+
+    def links(s: str, o: str, *predicates: str) -> DataFrame:
+        return store.where(F.col("p").isin(*predicates)).select(F.col("s").alias(s), F.col("o").alias(o))
+
+    proposals = about("s", "proposal", v.correction, v.weight).distinct()
+    questions = (
+        about("s", "question", v.proposal, v.n_proposals)
+        .unionByName(changes.where((F.col("p") == v.type) & (F.col("o") == v.qua_class)).select(F.col("s").alias("question")))
+        .unionByName(links("question", "proposal", v.proposal).join(proposals, "proposal").select("question"))
     )
-    props = store.where(F.col("p") == v.proposal).select(
-        F.col("s").alias("question"), F.col("o").alias("x")
+    lines = about("s", "line", v.rightly, v.wrongly).unionByName(
+        links("line", "proposal", v.rightly, v.wrongly).join(proposals, "proposal").select("line")
     )
-    questions = touched.select(F.col("x").alias("question")).unionByName(
-        props.join(touched, "x").select("question")
-    ).distinct()
-    touched_lines = touched.select(F.col("x").alias("line")).unionByName(
-        ticks.join(touched, "x").select("line")
-    ).distinct()
+    own = (v.corresponds, v.type, v.n_wrong, v.n_missed, v.discordance, v.strongly_wrong, v.result)
     return (
-        touched.select(F.col("x").alias("answer"))
-        .unionByName(lines.join(touched_lines, "line").select("answer"))
-        .unionByName(link.join(questions, "question").select("answer"))
+        about("s", "answer", *own)
+        .unionByName(about("o", "answer", v.part_of))
+        .unionByName(exists(links("line", "answer", v.part_of), lines, "line").select("answer"))
+        .unionByName(exists(links("answer", "question", v.corresponds), questions, "question").select("answer"))
+        .where("answer is not null")
         .distinct()
     )
 

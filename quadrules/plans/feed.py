@@ -9,6 +9,7 @@ from ..schema import QUAD_COLUMNS, VOCAB
 from ..session import new_work_path
 from ..sources.tables import read_feed, read_quads, table_path
 from . import program as prog
+from .affected import SCORING_PREDICATES, affected_answers, facts_of_answers
 from .scoring import results_of
 
 # A quad's newest event decides: its version is twice the sequence number (0 or more), plus
@@ -30,15 +31,17 @@ def change_versions(feed: DataFrame) -> DataFrame:
     return feed.select(*QUAD_COLUMNS, (F.col("seq") * 2 + added).alias("version"))
 
 
-def newest_versions(versions: DataFrame) -> DataFrame:
-    """One row per quad (null equal to null) with its highest version.
+def newest_versions(versions: DataFrame, *more: Column) -> DataFrame:
+    """One row per quad (null equal to null) with its highest version, and ``more`` aggregates.
 
     A redelivered row has the version of the first delivery, so it changes nothing. The
     buffer of the aggregation is one number, so Spark hashes and never sorts. Rows go to the
     task of their quad's hash first: most quads have one row, so an aggregation of what a
     task reads would hold nearly all of it in memory.
     """
-    return versions.repartition(*QUAD_COLUMNS).groupBy(*QUAD_COLUMNS).agg(F.max("version").alias("version"))
+    return versions.repartition(*QUAD_COLUMNS).groupBy(*QUAD_COLUMNS).agg(
+        F.max("version").alias("version"), *more
+    )
 
 
 def is_present(version: Column) -> Column:
@@ -93,21 +96,36 @@ def feed_correction_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return correction_changes(read_feed(spark, table_path(data_dir, "quad_feed")))
 
 
-def results_delta(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score results that appear or disappear when the feed is applied.
+def score_changes(base: DataFrame, feed: DataFrame) -> DataFrame:
+    """``answer, rule, result, change``: results that appear or disappear when the feed is applied.
 
-    Both runs are tagged and compared in one aggregation on (answer, rule, result).
+    Only answers that a changed quad can reach may change, so the program runs before and after
+    the feed over the facts of these answers. A quad that ``base`` repeats counts as changed too:
+    the facts after the feed are a set, and rules count repeated facts.
     """
-    base = read_quads(spark, table_path(data_dir, "quads"))
-    after_quads = prog.materialize(
-        spark,
-        apply_changes(base, read_feed(spark, table_path(data_dir, "quad_feed"))),
-        new_work_path(spark, "applied-feed"),
+    spark = base.sparkSession
+    copies = F.count_if(F.col("version") == BASE_VERSION).alias("copies")
+    versions = newest_versions(base_versions(base).unionByName(change_versions(feed)), copies)
+    path = new_work_path(spark, "applied-feed")
+    quads = prog.facts_by_predicate(spark, versions, path, set(SCORING_PREDICATES))
+    quads = quads.where((F.col("copies") > 0) | is_present(F.col("version")))
+    changed = quads.where(F.col("copies") != is_present(F.col("version")).cast("int"))
+    answers = prog.materialize_frame(
+        spark, affected_answers(quads, changed), new_work_path(spark, "affected-answers")
+    )
+    facts_path = new_work_path(spark, "affected-facts")
+    facts = prog.facts_by_predicate(spark, facts_of_answers(quads, answers), facts_path, set(SCORING_PREDICATES))
+    # Every row of the base quads, repeated ones included.
+    held = facts.select(*QUAD_COLUMNS, F.explode(F.array_repeat(F.lit(1), F.col("copies").cast("int")))).drop("col")
+    # Lines shared with other answers bring parts of those; only complete ones count.
+    before, after = (
+        results_of(prog.derive(spark, side, prepare=False)).join(answers, "answer", "left_semi")
+        for side in (held, present(facts))
     )
-    before = results_of(prog.derive(spark, base)).withColumn("side", F.lit(1))
-    after = results_of(prog.derive(spark, after_quads)).withColumn("side", F.lit(2))
+    for folder in (path, facts_path):
+        prog.delete_folder(spark, folder)
     keys = ["answer", "rule", "result"]
-    both = before.select(*keys, "side").unionByName(after.select(*keys, "side"))
+    both = before.select(*keys, F.lit(1).alias("side")).unionByName(after.select(*keys, F.lit(2).alias("side")))
     sides = both.groupBy(*keys).agg(
         F.max((F.col("side") == 1).cast("int")).alias("b"),
         F.max((F.col("side") == 2).cast("int")).alias("a"),
@@ -118,6 +136,14 @@ def results_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def results_delta(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score results that appear or disappear when the feed is applied."""
+    return score_changes(
+        read_quads(spark, table_path(data_dir, "quads")),
+        read_feed(spark, table_path(data_dir, "quad_feed")),
+    )
+
+
 # Reference SQL (DuckDB) over the views ``quads`` and ``quad_feed``.
 APPLIED_QUADS_SQL = """
 SELECT s, p, o, g FROM (

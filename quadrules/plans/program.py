@@ -26,6 +26,8 @@ from __future__ import annotations
 import hashlib
 import os
 import time
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -163,6 +165,29 @@ def _shared_result_quads(rules: list[Rule], facts: Facts, vocab: Vocabulary) ->
 
 # So many predicates at most have a file open in a task.
 OPEN_FILES = 16
+# Of a shuffled side of a join, the largest part that a task may hold in a hash table.
+HASHED_BYTES = "64m"
+
+
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
+    """Spark settings for the jobs that start within the block."""
+    before = {name: spark.conf.get(name) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def hashed_joins(spark: SparkSession):
+    """Within the block, adaptive execution hashes a side of a join if its parts turn out small.
+
+    Else it sorts both sides. Terms mostly begin alike, so comparing them to sort takes long.
+    """
+    return settings(spark, {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": HASHED_BYTES})
 
 
 def write_by_predicate(quads: DataFrame, path: str) -> None:
@@ -172,13 +197,9 @@ def write_by_predicate(quads: DataFrame, path: str) -> None:
     Spark would sort all rows by predicate first, and hold them for that. Of more predicates,
     it sorts what is left.
     """
-    conf, name = quads.sparkSession.conf, "spark.sql.maxConcurrentOutputFileWriters"
-    before = conf.get(name)
-    conf.set(name, OPEN_FILES)
-    try:
+    spark = quads.sparkSession
+    with hashed_joins(spark), settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": OPEN_FILES}):
         quads.write.mode("overwrite").partitionBy("p").parquet(path)
-    finally:
-        conf.set(name, before)
 
 
 def materialize(spark: SparkSession, quads: DataFrame, path: str) -> DataFrame:
@@ -192,7 +213,8 @@ def materialize(spark: SparkSession, quads: DataFrame, path: str) -> DataFrame:
 
 def materialize_frame(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """Write any DataFrame once (overwrite) and read it back with the same schema."""
-    df.write.mode("overwrite").parquet(path)
+    with hashed_joins(spark):
+        df.write.mode("overwrite").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
@@ -318,13 +340,12 @@ def facts_by_predicate(
     Every triple pattern of every rule filters on one constant predicate; on this layout
     the filter becomes partition pruning, so a pattern reads only its predicate's files
     instead of the whole table (rules scan the facts about fifty times in a run). Only
-    predicates that the program reads are copied, so no label text is. Rows are rebalanced
-    on the predicate, so the number of files follows the data's size. A completed copy
-    (marker present) is reused.
+    predicates that the program reads are copied, so no label text is. Every task writes what
+    it has read, without a shuffle. A completed copy (marker present) is reused.
     """
     if not is_complete(spark, path):
         wanted = base if ANY in predicates else base.where(F.col("p").isin(sorted(predicates)))
-        write_by_predicate(wanted.hint("rebalance", "p"), path)
+        write_by_predicate(wanted, path)
         mark_complete(spark, path)
     return spark.read.schema(base.schema).parquet(path).select(*base.columns)
 
@@ -401,9 +422,10 @@ def derive(
     rules: list[Rule] | None = None,
     grouping: str = STRATA,
     vocab: Vocabulary = VOCAB,
+    prepare: bool = True,
 ) -> DataFrame:
     """All quads derived by the program (base quads not included)."""
-    run = run_program(spark, base, rules, grouping, vocab)
+    run = run_program(spark, base, rules, grouping, vocab, prepare=prepare)
     run.drop_facts(spark)
     return run.derived()
 
